@@ -18,7 +18,7 @@ def _col(c: str | Column) -> Column:
 def parse_day(c: str | Column) -> Column:
     """``yyyyMMdd`` text to DATE; malformed text gives NULL instead of an error."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def date_key(c: str | Column) -> Column:

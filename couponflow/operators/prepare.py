@@ -27,17 +27,19 @@ def fill_distance(df: DataFrame, value: int = UNKNOWN_DISTANCE) -> DataFrame:
     return df.withColumn("distance", F.coalesce(F.col("distance"), F.lit(value)))
 
 
-def impute_mean(df: DataFrame, col: str = "distance") -> DataFrame:
-    """Unknown values become the column's mean over all lines, rounded to 1 place.
+def column_mean(df: DataFrame, col: str, decimals: int = 1) -> float | None:
+    """The mean of the non-NULL values of ``col``, rounded half to even.
 
-    The mean is one global aggregate (a single row), so it is safe to broadcast.
+    One global aggregate: every task sends a (sum, count) pair and a single
+    number comes back to the driver.
     """
-    mean = df.agg(F.bround(F.avg(F.col(col).cast("double")), 1).alias("_mean"))
-    return (
-        df.crossJoin(F.broadcast(mean))
-        .withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("_mean")))
-        .drop("_mean")
-    )
+    return df.agg(F.bround(F.avg(F.col(col).cast("double")), decimals).alias("m")).first()["m"]
+
+
+def impute_mean(df: DataFrame, col: str = "distance") -> DataFrame:
+    """Unknown values become the column's mean over all lines, rounded to 1 place."""
+    mean = column_mean(df, col)
+    return df.withColumn(col, F.coalesce(F.col(col).cast("double"), F.lit(mean).cast("double")))
 
 
 def with_calendar_columns(df: DataFrame, calendar: DataFrame, day_col: str = "date_received") -> DataFrame:

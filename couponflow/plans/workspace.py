@@ -2,27 +2,35 @@
 
 Jobs that write tables, CSV files, models or streaming progress place them under
 ``spark.checkpoint.dir``, the folder every executor can reach.  The setting is
-read from the session; a session without it is refused rather than falling back
-to a machine-local folder.
+read from the session.  Only a local-mode session (one machine, where every
+task sees the same disk) without the setting gets a fresh temporary folder of
+its own; a cluster session without it is refused rather than falling back to a
+machine-local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="couponflow-"))
+        root = sc.getCheckpointDir()
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
@@ -35,12 +43,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
 
 
+def _fingerprint(path: str) -> str:
+    """A path with, where it is a local file or folder, its size and modification time."""
+    full = os.path.abspath(path)
+    try:
+        st = os.stat(full)
+        return f"{full}:{st.st_size}:{st.st_mtime_ns}"
+    except OSError:
+        return full
+
+
 def input_key(*paths: str) -> str:
     """Short stable key for a set of inputs, so outputs of different inputs never mix."""
-    h = hashlib.sha1("|".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
+    h = hashlib.sha1("|".join(_fingerprint(p) for p in paths).encode()).hexdigest()
     return h[:12]
 
 
+def new_run(parent: str) -> str:
+    """A fresh, never reused child folder of ``parent``; names sort by creation time."""
+    return os.path.join(parent, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest child of ``parent`` made by :func:`new_run` that holds ``marker``, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith("run-") and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(parent, name, marker))):
+            return os.path.join(parent, name)
+    return None
+
+
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for every run of ``job`` over the same inputs."""
     return os.path.join(checkpoint_root(spark), "couponflow", job, input_key(*inputs))

@@ -82,9 +82,9 @@ def _known_action() -> F.Column:
     return F.coalesce(F.col("action").isin(*KNOWN_ACTIONS), F.lit(False))
 
 
-def typed_web_actions(raw: DataFrame) -> DataFrame:
-    """Online lines with a known action code, days parsed; copies are kept."""
-    return raw.where(_known_action()).select(
+def parse_web_days(raw: DataFrame) -> DataFrame:
+    """Online lines with their ``yyyyMMdd`` days parsed (malformed -> NULL)."""
+    return raw.select(
         "user_id",
         "merchant_id",
         "action",
@@ -95,6 +95,11 @@ def typed_web_actions(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_web_actions(raw: DataFrame) -> DataFrame:
+    """Online lines with a known action code, days parsed; copies are kept."""
+    return parse_web_days(raw.where(_known_action()))
+
+
 def web_quarantine(raw: DataFrame) -> DataFrame:
     """Online lines whose action is NULL or not a known code."""
     return raw.where(~_known_action())

@@ -112,6 +112,14 @@ PREDICTIONS = _schema(
     ("score", DoubleType()),
 )
 
+# The same file with its day kept as the text that was written.
+PREDICTIONS_TEXT = _schema(
+    ("user_id", StringType()),
+    ("coupon_id", StringType()),
+    ("date_received", StringType()),
+    ("score", DoubleType()),
+)
+
 TABLES = {
     "store_receipts": STORE_RECEIPTS_RAW,
     "web_actions": WEB_ACTIONS_RAW,
