@@ -79,3 +79,10 @@ def discount_terms(texts: DataFrame, col: str = "discount_rate") -> DataFrame:
     return with_discount_terms(texts.select(col).distinct(), col).select(
         col, "rate", "is_threshold", "threshold", "reduction"
     )
+
+
+def prepare_logs(df: DataFrame, calendar: DataFrame, day_col: str = "date_received") -> DataFrame:
+    """Per-line preparation of a log: filled distance, calendar columns of the receipt day and the rate."""
+    out = fill_distance(df) if "distance" in df.columns else df
+    out = with_calendar_columns(out, calendar, day_col)
+    return out.withColumn("c_changed_rate", discount_rate("discount_rate")) if "discount_rate" in df.columns else out

@@ -45,6 +45,40 @@ def read_log_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return text.select(*cols)
 
 
+def _with_line_ids(df: DataFrame, schema) -> DataFrame:
+    """Give a log without its own ``row_id`` one from each line's position in its files."""
+    if "row_id" not in schema.fieldNames():
+        return df
+    from couponflow.sources.files import with_input_order
+
+    numbered = with_input_order(df, "_line")
+    return numbered.withColumn("row_id", F.coalesce(F.col("row_id"), F.col("_line") + 1)).drop("_line")
+
+
+def read_offline_log(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV of in-store lines, bound by name; lines without an id are numbered by position."""
+    return _with_line_ids(read_log_csv(spark, path, schemas.STORE_RECEIPTS_RAW), schemas.STORE_RECEIPTS_RAW)
+
+
+def read_online_log(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV of online lines, bound by name (the log has no line id)."""
+    return read_log_csv(spark, path, schemas.WEB_ACTIONS_RAW)
+
+
+def read_scoring_set(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV of receipts to score, bound by name; lines without an id are numbered by position."""
+    return _with_line_ids(read_log_csv(spark, path, schemas.SCORE_RECEIPTS_RAW), schemas.SCORE_RECEIPTS_RAW)
+
+
+def read_feature_tables(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Prebuilt feature tables (Parquet), unioned by column name; a column missing from one is NULL there."""
+    tables = [spark.read.parquet(p) for p in paths]
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 # ---------------------------------------------------------------- store receipts
 
 

@@ -44,3 +44,32 @@ def test_prediction_file_round_trip_keeps_order(spark):
     back = files.with_input_order(files.read_predictions(spark, path), "line")
     got = sorted((r["line"], r["user_id"], r["score"]) for r in back.collect())
     assert got == [(i, i, i / 7.0) for i in range(500)]
+
+
+def test_offline_log_without_ids_is_numbered_by_position(spark):
+    d = tables("sf0.001")
+    parquet = logs.read_table(spark, d, "store_receipts")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "store")
+    parquet.orderBy("row_id").drop("row_id").coalesce(1).write.option("header", True).csv(path)
+    back = logs.read_offline_log(spark, path)
+    assert back.select("row_id").distinct().count() == parquet.count()
+    ids = sorted(r[0] for r in back.select("row_id").collect())
+    assert ids == list(range(1, parquet.count() + 1))
+
+
+def test_read_feature_tables_unions_by_name(spark):
+    base = tempfile.mkdtemp(prefix="tables-test-")
+    a, b = os.path.join(base, "a"), os.path.join(base, "b")
+    spark.createDataFrame([(1, 2.0)], "user_id BIGINT, f01 DOUBLE").write.parquet(a)
+    spark.createDataFrame([(3.0, 4)], "f01 DOUBLE, user_id BIGINT").write.parquet(b)
+    got = sorted(tuple(r) for r in logs.read_feature_tables(spark, [a, b]).collect())
+    assert got == [(1, 2.0), (4, 3.0)]
+
+
+def test_combine_counts_adds_missing_side_as_zero(spark):
+    from couponflow.plans.joins import combine_counts
+
+    a = spark.createDataFrame([(1, 2), (2, 3)], "user_id BIGINT, n BIGINT")
+    b = spark.createDataFrame([(2, 5), (3, 7)], "user_id BIGINT, n BIGINT")
+    got = {r["user_id"]: r["n"] for r in combine_counts(a, b, ["user_id"], ["n"]).collect()}
+    assert got == {1: 2, 2: 8, 3: 7}
