@@ -96,5 +96,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
     A lost executor then recomputes from the written files, not from the raw logs.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
