@@ -2,14 +2,16 @@
 
 Jobs that write tables, CSV files, models or streaming progress place them under
 ``spark.checkpoint.dir``, the folder every executor can reach.  The setting is
-read from the session.  Only a local-mode session (one machine, where every
-task sees the same disk) without the setting gets a fresh temporary folder of
-its own; a cluster session without it is refused rather than falling back to a
+read from the session (or the folder the application set for RDD checkpoints).
+Only a local-mode session (one machine, where every task sees the same disk)
+without either uses a per-user folder under the system temporary folder; a
+cluster session without it is refused rather than falling back to a
 machine-local folder.
 """
 
 from __future__ import annotations
 
+import getpass
 import hashlib
 import os
 import tempfile
@@ -19,21 +21,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def local_root() -> str:
+    """The folder a local-mode session uses when no checkpoint folder is set: one per user,
+    kept across sessions so saved models and streaming progress outlive a restart."""
+    return os.path.join(tempfile.gettempdir(), f"couponflow-{getpass.getuser()}")
+
+
+def _strip_scheme(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="couponflow-"))
-        root = sc.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    if root:
+        return _strip_scheme(root)
+    chosen = sc.getCheckpointDir()
+    if chosen and not _strip_scheme(chosen).startswith(local_root()):
+        return _strip_scheme(chosen)
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder shared by all executors")
+    os.makedirs(local_root(), exist_ok=True)
+    return local_root()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
