@@ -5,10 +5,11 @@ profile of the fold's in-store and online history, to the label-window counts
 of the rows themselves, and to their receipt-sequence columns.  The row count
 never changes: every profile is unique on its join keys and joined left.
 
-Plan shape: the sequence windows run first, on the narrow rows, and leave them
-partitioned by ``user_id``; the user-keyed profiles are joined next, while that
-partitioning still holds; the remaining key sets follow.  Profiles small enough
-are broadcast by adaptive execution from their measured size.
+Plan shape: the sequence windows run first, on the narrow rows.  Profiles are
+then joined per key set to a narrow projection of the rows and the results are
+joined back on ``row_id`` (:func:`attach_by_key_set`), so the wide rows are not
+reshuffled for each of the 14 key sets.  Profiles small enough are broadcast by
+adaptive execution from their measured size.
 """
 
 from __future__ import annotations
@@ -127,12 +128,40 @@ def fold_features(rows: DataFrame, offline: DataFrame, online: DataFrame, fold:
         (pr.coupon_discount_profile(hist), [C, "discount_rate"]),
         (pr.coupon_daily_issues(hist), [C, D]),
     ]
-    for profile, keys in joins:
-        out = attach(out, profile, keys)
+    out = attach_by_key_set(out, joins, keys_from=rows)
     extra = [c for c in rows.columns if c not in ID_COLUMNS and c not in FEATURE_COLUMNS]
     return out.select(*ID_COLUMNS, *extra, *FEATURE_COLUMNS)
 
 
+def attach_by_key_set(
+    rows: DataFrame,
+    joins: list[tuple[DataFrame, list[str]]],
+    id_col: str = "row_id",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join keyed profiles onto ``rows`` without moving the wide rows per key set.
+
+    Profiles are grouped by key set; each group is joined to a narrow
+    projection of the rows (``id_col`` and the keys), and the narrow results
+    are joined back on ``id_col``.  When a profile is too large to broadcast,
+    only the narrow projection is shuffled by its keys, and the joins on
+    ``id_col`` share one partitioning, so the wide rows are shuffled once,
+    not once per key set.  ``keys_from`` (default ``rows``) supplies the ids
+    and keys, so the narrow side need not recompute whatever built ``rows``.
+    """
+    source = rows if keys_from is None else keys_from
+    groups: dict[tuple[str, ...], list[DataFrame]] = {}
+    for profile, keys in joins:
+        groups.setdefault(tuple(keys), []).append(profile)
+    out = rows
+    for keys, profiles in groups.items():
+        narrow = source.select(id_col, *keys)
+        for profile in profiles:
+            narrow = attach(narrow, profile, list(keys))
+        out = out.join(narrow.drop(*keys), id_col, "left")
+    return out
+
+
 def training_fold(offline: DataFrame, online: DataFrame, calendar: DataFrame, fold: Fold, days: int = 15) -> DataFrame:
     """Label rows of a training fold with their label and 140 features (not zero-filled)."""
     rows = receipt_rows(fold.label_rows(offline), calendar).withColumn("label", label_within(days))
