@@ -71,34 +71,37 @@ def merchant_daily_issues_stream(
 ) -> DataFrame:
     """Keep per (merchant, receipt day) coupon receipts and distinct customers current.
 
-    Late lines have no cut-off: there is no watermark, so every (merchant, day,
-    user) total stays in the state store.  After each batch the changed
-    triples are upserted into ``out_dir/grain`` and the (merchant, day) rows
-    they touch are recomputed from it and upserted into ``out_dir/table``;
-    a hot merchant-day is summed over its users, never held as one set.
+    Two streaming queries read the landing folder.  One counts lines per
+    (merchant, day).  The other drops repeated (merchant, day, user) triples
+    (the state store remembers each triple once) and counts what is left, the
+    distinct customers.  Neither has a watermark, since late lines have no
+    cut-off.  After each batch, each query upserts only the (merchant, day)
+    rows it changed into its own small table; the result joins the two tables.
     """
     raw = _read(spark, source_dir, schemas.STORE_RECEIPTS_RAW, files_per_batch)
     lines = logs.typed_store_receipts(raw.where(F.col("user_id").isNotNull())).where(
         F.col("coupon_id").isNotNull() & F.col("date_received").isNotNull()
     )
     keys = ["merchant_id", "date_received"]
-    triples = lines.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("lines"))
-    grain_dir, table_dir = os.path.join(out_dir, "grain"), os.path.join(out_dir, "table")
+    lines_dir, people_dir = os.path.join(out_dir, "lines"), os.path.join(out_dir, "people")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if any(b == batch_id for b, _ in tables.complete_versions(batch.sparkSession, table_dir)):
-            return
-        batch = batch.persist()
-        tables.upsert(batch, grain_dir, [*keys, "user_id"], batch_id)
-        grain = tables.read_current(batch.sparkSession, grain_dir)
-        touched = batch.select(*keys).distinct()
-        recomputed = (
-            grain.join(touched, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.sum("lines").alias("s_send_day"), F.count(F.lit(1)).alias("s_send_peo"))
-        )
-        tables.upsert(recomputed, table_dir, keys, batch_id)
-        batch.unpersist()
-
-    _run(triples.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
-    return tables.read_current(spark, table_dir).select(*keys, "s_send_day", "s_send_peo")
+    def upsert_into(table_dir: str):
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            tables.upsert(batch, table_dir, keys, batch_id)
+
+        return write_batch
+
+    counts = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("s_send_day"))
+    people = (
+        lines.select(*keys, "user_id")
+        .dropDuplicates([*keys, "user_id"])
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("s_send_peo"))
+    )
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_into(lines_dir)), os.path.join(checkpoint_dir, "lines"))
+    _run(people.writeStream.outputMode("update").foreachBatch(upsert_into(people_dir)), os.path.join(checkpoint_dir, "people"))
+    return (
+        tables.read_current(spark, lines_dir)
+        .join(tables.read_current(spark, people_dir), keys)
+        .select(*keys, "s_send_day", "s_send_peo")
+    )
