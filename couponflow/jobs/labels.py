@@ -7,7 +7,6 @@ window; outcomes are not read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from couponflow.jobs.common import store_lines
 from couponflow.operators import label_window as lw

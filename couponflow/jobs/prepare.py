@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from couponflow.functions.dates import date_key, parse_day
 from couponflow.jobs.common import calendar, store_lines

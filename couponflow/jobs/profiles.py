@@ -7,7 +7,6 @@ returns one row per key.  The heavy lifting is in :mod:`couponflow.operators.pro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from couponflow.jobs.common import store_history
 from couponflow.operators import profiles as pr
