@@ -506,8 +506,3 @@ def user_daily_receipts(history: DataFrame) -> DataFrame:
 
 def user_coupon_daily_receipts(history: DataFrame) -> DataFrame:
     return _received(history).where(SENT()).groupBy(U, C, D).agg(n().alias("u_c_get_same_day"))
-
-
-def user_coupon_all_counts(history: DataFrame) -> DataFrame:
-    """Per (user, coupon): all lines (``u_c_get_same_times``)."""
-    return history.where(SENT()).groupBy(U, C).agg(n().alias("u_c_get_same_times"))
