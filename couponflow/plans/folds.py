@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponflow.functions.flags import label_within
@@ -60,50 +60,61 @@ TRAINING_FOLDS = (FOLD_1, FOLD_2)
 ALL_FOLDS = (FOLD_1, FOLD_2, FOLD_SCORE)
 
 
+def _in_history(f: Fold) -> Column:
+    rec = F.col("date_received").between(F.lit(f.received_from), F.lit(f.received_to))
+    use = F.col("date_used").between(F.lit(f.used_from), F.lit(f.used_to))
+    return F.coalesce(rec, F.lit(False)) | F.coalesce(use, F.lit(False))
+
+
+def _in_labels(f: Fold) -> Column:
+    return F.coalesce(F.col("date_received").between(F.lit(f.label_from), F.lit(f.label_to)), F.lit(False))
+
+
+def _memberships(member) -> Column:
+    """The folds a line belongs to, as an array, one element per fold it is in."""
+    return F.filter(F.array(*[F.when(cond, F.lit(fold)) for fold, cond in member]), lambda x: x.isNotNull())
+
+
 def fold_history_rows(lines: DataFrame, folds=ALL_FOLDS) -> DataFrame:
-    """One row per (fold, line) history membership; a line may be in several folds."""
-    parts = [f.history(lines).select(F.lit(f.fold).alias("fold"), "row_id") for f in folds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (fold, line) history membership; a line may be in several folds.
+
+    One scan of the lines: each line lists the folds whose history holds it.
+    """
+    member = [(f.fold, _in_history(f)) for f in folds]
+    return lines.select(F.explode(_memberships(member)).alias("fold"), "row_id")
 
 
 def fold_label_rows(lines: DataFrame, folds=TRAINING_FOLDS, days: int = 15) -> DataFrame:
-    """Labelled receipts of the training folds."""
-    parts = [
-        f.label_rows(lines).select(
-            F.lit(f.fold).alias("fold"), "row_id", "user_id", "coupon_id", label_within(days).alias("label")
-        )
-        for f in folds
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Labelled receipts of the training folds, from one scan of the lines."""
+    member = [(f.fold, _in_labels(f)) for f in folds]
+    return lines.select(
+        F.explode(_memberships(member)).alias("fold"),
+        "row_id",
+        "user_id",
+        "coupon_id",
+        label_within(days).alias("label"),
+    )
 
 
 def fold_leak_audit(lines: DataFrame, folds=TRAINING_FOLDS, days: int = 15) -> DataFrame:
     """Per training fold: history rows, label rows, positives and rows in both.
 
-    One pass over the lines with conditional counts per fold; no join is needed
-    because membership in history and label window are both per-line predicates.
+    One aggregate over the lines computes every fold's counts (membership in a
+    history and in a label window are both per-line predicates, so no join is
+    needed); ``stack`` turns them into one row per fold.
     """
-    parts = []
+    positive = label_within(days) == 1
+    counts = []
     for f in folds:
-        rec = F.col("date_received").between(F.lit(f.received_from), F.lit(f.received_to))
-        use = F.col("date_used").between(F.lit(f.used_from), F.lit(f.used_to))
-        in_hist = F.coalesce(rec, F.lit(False)) | F.coalesce(use, F.lit(False))
-        in_label = F.coalesce(F.col("date_received").between(F.lit(f.label_from), F.lit(f.label_to)), F.lit(False))
-        parts.append(
-            lines.agg(
-                F.count_if(in_hist).alias("history_rows"),
-                F.count_if(in_label).alias("label_rows"),
-                F.count_if(in_label & (label_within(days) == 1)).alias("positives"),
-                F.count_if(in_hist & in_label).alias("shared_rows"),
-            ).select(F.lit(f.fold).alias("fold"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        h, l_ = _in_history(f), _in_labels(f)
+        counts += [
+            F.count_if(h).alias(f"h{f.fold}"),
+            F.count_if(l_).alias(f"l{f.fold}"),
+            F.count_if(l_ & positive).alias(f"p{f.fold}"),
+            F.count_if(h & l_).alias(f"s{f.fold}"),
+        ]
+    per_fold = ", ".join(f"{f.fold}, h{f.fold}, l{f.fold}, p{f.fold}, s{f.fold}" for f in folds)
+    stacked = f"stack({len(folds)}, {per_fold}) AS (fold, history_rows, label_rows, positives, shared_rows)"
+    return lines.agg(*counts).selectExpr(stacked).select(
+        F.col("fold").cast("int").alias("fold"), "history_rows", "label_rows", "positives", "shared_rows"
+    )
