@@ -17,6 +17,12 @@ from couponflow.sources import logs, schemas
 from couponflow.streaming import tables
 
 
+ONLINE_PROFILE_SCHEMA = (
+    "user_id BIGINT, on_action BIGINT, on_click BIGINT, on_click_ratio DOUBLE, on_buy BIGINT, "
+    "on_buy_rate DOUBLE, on_get BIGINT, on_get_ratio DOUBLE, on_shop BIGINT, ratio17 DOUBLE, on_use BIGINT"
+)
+
+
 def _read(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
@@ -63,7 +69,7 @@ def online_profile_stream(
         tables.upsert(online_ratios(batch), out_dir, ["user_id"], batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
-    return tables.read_current(spark, out_dir)
+    return tables.read_current(spark, out_dir, ONLINE_PROFILE_SCHEMA)
 
 
 def merchant_daily_issues_stream(
@@ -101,7 +107,7 @@ def merchant_daily_issues_stream(
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert_into(lines_dir)), os.path.join(checkpoint_dir, "lines"))
     _run(people.writeStream.outputMode("update").foreachBatch(upsert_into(people_dir)), os.path.join(checkpoint_dir, "people"))
     return (
-        tables.read_current(spark, lines_dir)
-        .join(tables.read_current(spark, people_dir), keys)
+        tables.read_current(spark, lines_dir, "merchant_id BIGINT, date_received DATE, s_send_day BIGINT")
+        .join(tables.read_current(spark, people_dir, "merchant_id BIGINT, date_received DATE, s_send_peo BIGINT"), keys)
         .select(*keys, "s_send_day", "s_send_peo")
     )

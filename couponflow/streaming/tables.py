@@ -42,9 +42,12 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The newest complete version; before any, an empty table of ``schema`` (or None without one)."""
     path = current_version(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    if path:
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema) if schema is not None else None
 
 
 def upsert(changed: DataFrame, table_dir: str, keys: list[str], batch_id: int) -> None:

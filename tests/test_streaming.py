@@ -71,3 +71,16 @@ def test_online_profile_stream(spark):
 def test_merchant_daily_issues_stream(spark):
     got, d = run_waves(spark, "store_receipts", F.col("row_id"), streams.merchant_daily_issues_stream)
     assert got == normalized(profiles.merchant_daily_issues(spark, d).collect())
+
+
+def test_streams_before_any_arrival_return_empty_tables(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for job, cols in [
+        (streams.online_profile_stream, 11),
+        (streams.merchant_daily_issues_stream, 4),
+        (streams.web_actions_ingest_stream, 7),
+    ]:
+        out = job(spark, landing, os.path.join(work, job.__name__), os.path.join(work, job.__name__ + "-ckpt"), 1)
+        assert out.count() == 0 and len(out.columns) == cols
