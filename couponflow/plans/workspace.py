@@ -73,8 +73,8 @@ def new_run(parent: str) -> str:
     return os.path.join(parent, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_run(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> str | None:
-    """The newest child of ``parent`` made by :func:`new_run` that holds ``marker``, if any."""
+def latest_run(spark: SparkSession, parent: str, marker: str | tuple[str, ...] = "_SUCCESS") -> str | None:
+    """The newest child of ``parent`` made by :func:`new_run` that holds every ``marker``, if any."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(parent)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,8 +84,11 @@ def latest_run(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> st
         (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
         reverse=True,
     )
+    markers = (marker,) if isinstance(marker, str) else marker
     for name in names:
-        if name.startswith("run-") and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(parent, name, marker))):
+        if name.startswith("run-") and all(
+            fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(parent, name, m))) for m in markers
+        ):
             return os.path.join(parent, name)
     return None
 
