@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponflow.operators.aggregates import exact_median, purchase_gap
+from couponflow.operators.aggregates import exact_median, exact_medians, purchase_gap
 from couponflow.operators.segments import ORD, ORD15, RED15, SENT, UNUSED, USED, n, ratio
 
 U, M, C, D = "user_id", "merchant_id", "coupon_id", "date_received"
@@ -197,14 +197,8 @@ def user_profile(history: DataFrame) -> DataFrame:
     )
     breadth = user_merchant_breadth(history)
     kinds = user_coupon_kinds(history)
-    med_dis = exact_median(history, [U], "distance", "u_med_dis")
-    med_day = exact_median(history, [U], "use_day", "u_med_day")
-    j = (
-        counts.join(breadth, U, "left")
-        .join(kinds, U, "left")
-        .join(med_dis, U, "left")
-        .join(med_day, U, "left")
-    )
+    medians = exact_medians(history, [U], {"u_med_dis": "distance", "u_med_day": "use_day"})
+    j = counts.join(breadth, U, "left").join(kinds, U, "left").join(medians, U, "left")
     days = float(LABEL_HORIZON_DAYS)
     out = j.select(
         U,
