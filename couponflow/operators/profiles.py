@@ -250,34 +250,33 @@ def user_profile(history: DataFrame) -> DataFrame:
 
 
 def coupon_profile(history: DataFrame) -> DataFrame:
-    """Per coupon: issue days, purchases, unused receipts, lags and purchase distance."""
+    """Per coupon: issue days, purchases, unused receipts, lags and purchase distance.
+
+    Counts, the mean lag and the distinct issue days all come from one
+    (coupon, day) grain; the median purchase distance from a histogram.
+    """
     h = history.where(SENT())
-    agg = h.groupBy(C).agg(
-        n(USED()).alias("c_use_times"),
-        n(UNUSED()).alias("c_nuse"),
-        F.avg("use_day").alias("c_avg_cost_day"),
+    per_day = h.groupBy(C, D).agg(
+        n(USED()).alias("_used"),
+        n(UNUSED()).alias("_unused"),
+        F.sum("use_day").alias("_lag_sum"),
+        F.count("use_day").alias("_lag_n"),
     )
-    # Distinct issue days, rolled up from the (coupon, day) grain.
-    days = (
-        h.where(F.col(D).isNotNull())
-        .groupBy(C, D)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .groupBy(C)
-        .agg(F.count(F.lit(1)).alias("c_send_times"))
+    agg = per_day.groupBy(C).agg(
+        F.sum("_used").alias("c_use_times"),
+        F.sum("_unused").alias("c_nuse"),
+        F.try_divide(F.sum("_lag_sum").cast("double"), F.sum("_lag_n")).alias("c_avg_cost_day"),
+        F.count(D).alias("c_send_times"),
     )
     med = exact_median(h.where(USED()), [C], "distance", "u_use_med_dis")
-    return (
-        agg.join(days, C, "left")
-        .join(med, C, "left")
-        .select(
-            C,
-            "u_use_med_dis",
-            F.coalesce(F.col("c_send_times"), F.lit(0)).alias("c_send_times"),
-            "c_use_times",
-            ratio("c_use_times", "c_send_times").alias("ratio10"),
-            "c_nuse",
-            "c_avg_cost_day",
-        )
+    return agg.join(med, C, "left").select(
+        C,
+        "u_use_med_dis",
+        "c_send_times",
+        "c_use_times",
+        ratio("c_use_times", "c_send_times").alias("ratio10"),
+        "c_nuse",
+        "c_avg_cost_day",
     )
 
 
@@ -363,27 +362,50 @@ MERCHANT_PROFILE_COLUMNS = [
 
 
 def merchant_profile(history: DataFrame) -> DataFrame:
-    """All 18 merchant columns (G3)."""
-    agg = history.groupBy(M).agg(
-        n().alias("s_cou_get"),
-        n(USED()).alias("s_cou_use"),
-        n(UNUSED()).alias("s_cou_nuse"),
-        F.max("rate").alias("s_max_discount"),
-        F.min("rate").alias("s_min_discount"),
-        F.avg("rate").alias("s_avg_discount"),
-        F.max("distance").alias("s_max_dis"),
-        F.min("distance").alias("s_min_dis"),
-        F.avg("distance").alias("s_avg_dis"),
-        n(ORD15()).alias("s_ord_shop"),
-        F.avg(F.when(SENT(), F.col("use_day"))).alias("s_use_day"),
+    """All 18 merchant columns (G3).
+
+    Counts, rate and distance ranges and means, and coupon variety all come
+    from one (merchant, coupon kind) grain of sums and counts (no coupon is one
+    more kind); buying customers come from the (user, merchant) grain.
+    """
+    kind = F.coalesce(F.col(C).cast("string"), F.lit("no coupon"))
+    per_kind = history.groupBy(M, kind.alias("_kind")).agg(
+        n().alias("_all"),
+        n(USED()).alias("_used"),
+        n(UNUSED()).alias("_unused"),
+        F.max("rate").alias("_rate_max"),
+        F.min("rate").alias("_rate_min"),
+        F.sum("rate").alias("_rate_sum"),
+        F.count("rate").alias("_rate_n"),
+        F.max("distance").alias("_dis_max"),
+        F.min("distance").alias("_dis_min"),
+        F.sum("distance").alias("_dis_sum"),
+        F.count("distance").alias("_dis_n"),
+        n(ORD15()).alias("_ord15"),
+        F.sum(F.when(SENT(), F.col("use_day"))).alias("_lag_sum"),
+        F.count(F.when(SENT(), F.col("use_day"))).alias("_lag_n"),
+    )
+    agg = per_kind.groupBy(M).agg(
+        F.sum("_all").alias("s_cou_get"),
+        F.sum("_used").alias("s_cou_use"),
+        F.sum("_unused").alias("s_cou_nuse"),
+        F.max("_rate_max").alias("s_max_discount"),
+        F.min("_rate_min").alias("s_min_discount"),
+        F.try_divide(F.sum("_rate_sum"), F.sum("_rate_n")).alias("s_avg_discount"),
+        F.max("_dis_max").alias("s_max_dis"),
+        F.min("_dis_min").alias("s_min_dis"),
+        F.try_divide(F.sum("_dis_sum").cast("double"), F.sum("_dis_n")).alias("s_avg_dis"),
+        F.sum("_ord15").alias("s_ord_shop"),
+        F.try_divide(F.sum("_lag_sum").cast("double"), F.sum("_lag_n")).alias("s_use_day"),
+        F.count(F.lit(1)).alias("s_cou_kind"),
+        F.count_if(F.col("_used") > 0).alias("s_diff_cou"),
     )
     buyers = (
         user_merchant_grain(history)
         .groupBy(M)
         .agg(F.count_if(F.col("um_used") > 0).alias("s_use_cus"))
     )
-    variety = merchant_coupon_variety(history)
-    j = agg.join(buyers, M, "left").join(variety, M, "left")
+    j = agg.join(buyers, M, "left")
     return j.select(
         M,
         "s_cou_get",
@@ -397,7 +419,7 @@ def merchant_profile(history: DataFrame) -> DataFrame:
         ratio("s_cou_use", "s_use_cus").alias("s_cus_avguse"),
         "s_cou_kind",
         "s_diff_cou",
-        "ratio4",
+        ratio("s_diff_cou", "s_cou_kind").alias("ratio4"),
         "s_max_dis",
         "s_min_dis",
         "s_avg_dis",
