@@ -252,31 +252,30 @@ def user_profile(history: DataFrame) -> DataFrame:
 def coupon_profile(history: DataFrame) -> DataFrame:
     """Per coupon: issue days, purchases, unused receipts, lags and purchase distance.
 
-    Counts, the mean lag and the distinct issue days all come from one
-    (coupon, day) grain; the median purchase distance from a histogram.
+    Distinct issue days are rolled up from the (coupon, day) grain of
+    :func:`coupon_daily_issues`, the same plan the feature matrix joins on its
+    own, so Spark computes that grain once for both.
     """
     h = history.where(SENT())
-    per_day = h.groupBy(C, D).agg(
-        n(USED()).alias("_used"),
-        n(UNUSED()).alias("_unused"),
-        F.sum("use_day").alias("_lag_sum"),
-        F.count("use_day").alias("_lag_n"),
-    )
-    agg = per_day.groupBy(C).agg(
-        F.sum("_used").alias("c_use_times"),
-        F.sum("_unused").alias("c_nuse"),
-        F.try_divide(F.sum("_lag_sum").cast("double"), F.sum("_lag_n")).alias("c_avg_cost_day"),
-        F.count(D).alias("c_send_times"),
+    agg = h.groupBy(C).agg(
+        n(USED()).alias("c_use_times"),
+        n(UNUSED()).alias("c_nuse"),
+        F.avg("use_day").alias("c_avg_cost_day"),
     )
+    days = coupon_daily_issues(history).groupBy(C).agg(F.count(F.lit(1)).alias("c_send_times"))
     med = exact_median(h.where(USED()), [C], "distance", "u_use_med_dis")
-    return agg.join(med, C, "left").select(
-        C,
-        "u_use_med_dis",
-        "c_send_times",
-        "c_use_times",
-        ratio("c_use_times", "c_send_times").alias("ratio10"),
-        "c_nuse",
-        "c_avg_cost_day",
+    return (
+        agg.join(days, C, "left")
+        .join(med, C, "left")
+        .select(
+            C,
+            "u_use_med_dis",
+            F.coalesce(F.col("c_send_times"), F.lit(0)).alias("c_send_times"),
+            "c_use_times",
+            ratio("c_use_times", "c_send_times").alias("ratio10"),
+            "c_nuse",
+            "c_avg_cost_day",
+        )
     )
 
 
