@@ -73,3 +73,15 @@ def test_combine_counts_adds_missing_side_as_zero(spark):
     b = spark.createDataFrame([(2, 5), (3, 7)], "user_id BIGINT, n BIGINT")
     got = {r["user_id"]: r["n"] for r in combine_counts(a, b, ["user_id"], ["n"]).collect()}
     assert got == {1: 2, 2: 8, 3: 7}
+
+
+def test_writes_never_replace_an_existing_path(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = os.path.join(tempfile.mkdtemp(prefix="pred-test-"), "pred")
+    df = spark.createDataFrame([(1, 2, 20160701, 0.5)], "user_id BIGINT, coupon_id BIGINT, date_received INT, score DOUBLE")
+    files.write_predictions(df, path)
+    with pytest.raises(AnalysisException):
+        files.write_predictions(df, path)
+    assert files.read_predictions(spark, path).count() == 1
