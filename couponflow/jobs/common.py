@@ -25,4 +25,5 @@ def web_lines_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar of exceptions to a Monday-to-Friday working week."""
     return logs.calendar(spark, tables_dir)

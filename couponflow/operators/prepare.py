@@ -58,6 +58,7 @@ def with_outcomes(df: DataFrame, days: int = REDEMPTION_DAYS) -> DataFrame:
 
 
 def with_discount_terms(df: DataFrame, col: str = "discount_rate") -> DataFrame:
+    """Add the parsed ``rate``, ``is_threshold``, ``threshold`` and ``reduction`` of the discount text."""
     return (
         df.withColumn("rate", discount_rate(col))
         .withColumn("is_threshold", discount_is_threshold(col))

@@ -494,6 +494,7 @@ def _received(history: DataFrame) -> DataFrame:
 
 
 def coupon_daily_issues(history: DataFrame) -> DataFrame:
+    """Per (coupon, receipt day): coupon receipts (``c_use_day``)."""
     return _received(history).where(SENT()).groupBy(C, D).agg(n().alias("c_use_day"))
 
 
@@ -512,12 +513,15 @@ def merchant_daily_issues(history: DataFrame) -> DataFrame:
 
 
 def user_merchant_daily_issues(history: DataFrame) -> DataFrame:
+    """Per (user, merchant, receipt day): coupon receipts (``u_s_c_same_day``)."""
     return _received(history).where(SENT()).groupBy(U, M, D).agg(n().alias("u_s_c_same_day"))
 
 
 def user_daily_receipts(history: DataFrame) -> DataFrame:
+    """Per (user, receipt day): lines received (``u_c_get_same_sum``)."""
     return _received(history).groupBy(U, D).agg(n().alias("u_c_get_same_sum"))
 
 
 def user_coupon_daily_receipts(history: DataFrame) -> DataFrame:
+    """Per (user, coupon, receipt day): receipts (``u_c_get_same_day``)."""
     return _received(history).where(SENT()).groupBy(U, C, D).agg(n().alias("u_c_get_same_day"))

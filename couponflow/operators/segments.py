@@ -19,34 +19,42 @@ from pyspark.sql import functions as F
 
 
 def USED() -> Column:
+    """Lines with a purchase day."""
     return F.col("date_used").isNotNull()
 
 
 def UNUSED() -> Column:
+    """Lines without a purchase day."""
     return F.col("date_used").isNull()
 
 
 def SENT() -> Column:
+    """Lines with a coupon."""
     return F.col("coupon_id").isNotNull()
 
 
 def ORD() -> Column:
+    """Ordinary purchases: a purchase day and no coupon."""
     return USED() & ~SENT()
 
 
 def RED15() -> Column:
+    """Coupons redeemed within the label horizon."""
     return USED() & SENT() & (F.col("label") == 1)
 
 
 def ORD15() -> Column:
+    """Ordinary purchases labelled 1 (they need a receipt day, so rare)."""
     return ORD() & (F.col("label") == 1)
 
 
 def n(cond: Column | None = None) -> Column:
+    """Lines of a subset (all lines when ``cond`` is None)."""
     return F.count(F.lit(1)) if cond is None else F.count_if(cond)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
+    """``num / den`` as a double; 0 when the divisor is 0 or missing."""
     num = F.col(num) if isinstance(num, str) else num
     den = F.col(den) if isinstance(den, str) else den
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -26,6 +26,7 @@ def _d(s: str) -> dt.date:
 
 @dataclass(frozen=True)
 class Fold:
+    """One time fold: the history's receipt and purchase ranges, and the label window (training folds)."""
     fold: int
     received_from: dt.date
     received_to: dt.date

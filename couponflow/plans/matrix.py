@@ -70,6 +70,7 @@ def receipt_rows(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def online_history(online: DataFrame, fold: Fold) -> DataFrame:
+    """Online lines of the fold's history (received or purchased within its ranges)."""
     return fold.history(online)
 
 
@@ -168,12 +169,15 @@ def training_fold(offline: DataFrame, online: DataFrame, calendar: DataFrame, fo
     return fold_features(rows, offline, online, fold).withColumn("fold", F.lit(fold.fold))
 
 
-def scoring_fold(scoring: DataFrame, offline: DataFrame, online: DataFrame, calendar: DataFrame, fold: Fold = FOLD_SCORE) -> DataFrame:
+def scoring_fold(
+    scoring: DataFrame, offline: DataFrame, online: DataFrame, calendar: DataFrame, fold: Fold = FOLD_SCORE
+) -> DataFrame:
     """Receipts to score with their 140 features (not zero-filled)."""
     return fold_features(receipt_rows(scoring, calendar), offline, online, fold)
 
 
 def zero_fill(df: DataFrame) -> DataFrame:
+    """Every missing feature becomes 0."""
     return df.fillna(0, subset=FEATURE_COLUMNS)
 
 
@@ -188,6 +192,7 @@ def training_matrix(offline: DataFrame, online: DataFrame, calendar: DataFrame,
 
 
 def scoring_matrix(scoring: DataFrame, offline: DataFrame, online: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Receipts to score with their 140 zero-filled features."""
     return zero_fill(scoring_fold(scoring, offline, online, calendar)).select(*ID_COLUMNS, *FEATURE_COLUMNS)
 
 

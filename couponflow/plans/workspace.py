@@ -32,6 +32,11 @@ def _strip_scheme(path: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The folder under which jobs write.
+
+    ``spark.checkpoint.dir`` when set, else the folder the application set for
+    RDD checkpoints, else (local mode only) :func:`local_root`.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:

@@ -17,6 +17,7 @@ from couponflow.sources import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table's Parquet file."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -140,6 +141,7 @@ def web_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def web_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed online lines with a known action."""
     return typed_web_actions(read_table(spark, tables_dir, "web_actions"))
 
 
@@ -168,12 +170,15 @@ def typed_score_receipts(raw: DataFrame) -> DataFrame:
 
 
 def score_quarantine(raw: DataFrame) -> DataFrame:
+    """Receipts to score without a user, a coupon or a valid day."""
     return raw.where(~_score_ok())
 
 
 def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed receipts to score that have a user, a coupon and a valid day."""
     return typed_score_receipts(read_table(spark, tables_dir, "score_receipts"))
 
 
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar table, read with its fixed schema."""
     return read_table(spark, tables_dir, "work_calendar")

@@ -38,6 +38,7 @@ def complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, st
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version, if any."""
     versions = complete_versions(spark, table_dir)
     return versions[-1][1] if versions else None
 
