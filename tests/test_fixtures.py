@@ -150,3 +150,15 @@ def test_calendar(spark):
     days = spark.createDataFrame([(1, D(5, 2)), (2, D(5, 3)), (3, D(5, 7)), (4, D(6, 12)), (5, None)], "id INT, date_received DATE")
     got = {r["id"]: (r["week"], r["month_day"], r["work_day"]) for r in with_calendar_columns(days, cal).collect()}
     assert got == {1: (1, 2, 0), 2: (2, 3, 1), 3: (6, 7, 0), 4: (7, 12, 1), 5: (3, 0, 0)}
+
+
+def test_purchase_before_receipt_counts_as_redeemed(spark):
+    rows = [
+        (1, 1, 100, 10, "0.9", 1, D(3, 10), D(3, 8)),
+        (2, 1, 100, 10, "0.9", 1, D(3, 10), D(3, 25)),
+        (3, 1, 100, 10, "0.9", 1, D(3, 10), D(3, 26)),
+        (4, 1, 100, 10, "0.9", 1, None, D(3, 26)),
+    ]
+    h = prepare_history(spark.createDataFrame(rows, HISTORY_SCHEMA))
+    got = {r["row_id"]: (r["use_day"], r["label"]) for r in h.collect()}
+    assert got == {1: (-2, 1), 2: (15, 1), 3: (16, 0), 4: (None, 0)}
