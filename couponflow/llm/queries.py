@@ -11,9 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.llm import credentials, decontamination, licenses, packing, pii, quality, toxicity
+from couponflow.llm import (
+    credentials,
+    decontamination,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    web_archive,
+)
 from couponflow.llm.labelled import held_out
 from couponflow.llm.spans import count_of, listed
+from couponflow.llm.storage import written
+from couponflow.plans import workspace
 
 SECRET_KINDS = ("assign", "access", "hex")
 PERSONAL_KINDS = ("email", "ip", "card", "phone")
@@ -114,3 +127,24 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     network = quality.fit_quality(docs, read(spark, tables_dir, "labels"))
     return _classified(quality.score_quality(docs, network).select("doc.doc_id", "score"), 0.5)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of near copies: at least 85 % of all three-word shingles in common."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, its record in a WARC archive of all pages, as the archive's capture index lists it."""
+    folder = workspace.run_dir(spark, "web-archive")
+    archive, index = os.path.join(folder, "archive"), os.path.join(folder, "index")
+    web_archive.write_archive(read(spark, tables_dir, "pages"), archive)
+    web_archive.write_index(written(web_archive.read_captures(spark, archive), "captures"), index)
+    return web_archive.all_captures(spark, index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, its five nearest others by cosine."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"))
