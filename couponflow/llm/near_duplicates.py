@@ -7,11 +7,12 @@
    must meet in one.  The union of two sketches estimates their similarity; exact Jaccard confirms it.
 4. Confirmed links give components, and each component keeps its smallest ``doc_id``.
 
-Lists may hold a large part of all texts.  A long list is never paired out.  Its smallest set leads it, and
-every other text is compared with the leader alone.  If a text is not linked to the leader, then whatever it is
-linked to in this list shares a shingle with it that the leader lacks: otherwise their overlap would lie within
-the leader, which is no larger than either, and the text would be linked to the leader as well.  So the list is
-split by such shingles, and no link is lost.
+Lists may hold a large part of all texts, so a long list is never paired out.  The text with the most widely
+shared shingles leads it, and every other text is compared with the leader alone.  What is linked to the leader
+is in one component.  A text that is not can still be linked to others in the list, but then it shares shingles
+with them that the leader lacks: if all they share lay within the leader, and the leader were no larger than they,
+the text would be linked to the leader as well.  So the list is split by such shingles, and no link is lost; where
+the leader is larger and the margin small, the few texts in question are compared with the rest of the list.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from couponflow.llm.storage import written
 SKETCH = 32
 #: Four standard deviations of a similarity estimated from a sketch.
 SLACK = 0.27
-#: Lists up to this length are paired out; longer ones get a leader.
-SHORT = 8
+#: Lists with up to this many texts left to place compare these with all others; longer ones get a leader.
+SHORT = 32
 #: Word hashes that a worker keeps before it starts afresh.
 KNOWN_WORDS = 500_000
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 2**63, 64, dtype="uint64") | np.uint64(1)
@@ -135,7 +136,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     likely = agree >= F.size(union) * (percent / 100 - SLACK)
     inter = F.size(F.array_intersect("common_a", "common_b"))
     linked = F.when(likely, _linked(inter, F.col("n_a"), F.col("n_b"), percent)).otherwise(False)
-    return both.select("a", "b", "n_a", "n_b", "common_a", "common_b", linked.alias("linked"))
+    return both.select(*pairs.columns, "n_a", "n_b", "common_a", "common_b", linked.alias("linked"))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -150,28 +151,33 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         lists = written(lists, "lists")
         heads = lists.groupBy("key").agg(
             F.count(F.lit(1)).alias("size"),
-            F.min(F.struct("n", -F.col("weight"), "node"))["node"].alias("lead"),
-            F.max("open").alias("open"),
+            F.count_if("open").alias("left"),
+            F.min("n").alias("least_n"),
+            F.max(F.struct("weight", -F.col("node"), "node"))["node"].alias("lead"),
         )
-        heads = written(heads.where("size > 1 and open"), "lists")
+        heads = written(heads.where("size > 1 and left > 0"), "lists")
         if not heads.take(1):
             break
-        entries = lists.select("key", "node").join(heads, "key")
-        short = entries.where(F.col("size") <= SHORT).groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+        entries = lists.select("key", "node", "open").join(heads, "key")
+        few = entries.where(F.col("left") <= SHORT)
+        placed = few.where("open").groupBy("key").agg(F.collect_list("node").alias("nodes"))
         pairs = (
-            short.select("nodes", F.posexplode("nodes").alias("at", "a"))
-            .select("a", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(SHORT))).alias("b"))
+            few.select("key", "node").join(placed, "key")
+            .select("node", F.explode("nodes").alias("other")).where("node <> other")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
             .distinct()
         )
         links = _compared(pairs, sets, percent).where("linked").select("a", "b")
-        led = entries.where((F.col("size") > SHORT) & (F.col("node") != F.col("lead")))
-        led = led.select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+        led = entries.where((F.col("left") > SHORT) & (F.col("node") != F.col("lead")))
+        led = led.groupBy(F.col("node").alias("a"), F.col("lead").alias("b")).agg(F.min("least_n").alias("least_n"))
         led = written(_led(_compared(led, sets, percent), percent), "lists")
         links = written(links.unionByName(led.where("linked").select("a", "b")), "links")
         found = links if found is None else found.unionByName(links)
         lists = (
-            led.select("a", "b", "linked", F.explode("beyond").alias("value"))
-            .select(F.xxhash64("b", "value").alias("key"), F.col("a").alias("node"), (~F.col("linked")).alias("open"))
+            led.select("b", "a", (~F.col("linked")).alias("open"), F.explode("beyond").alias("value"))
+            .select(F.xxhash64("b", "value").alias("key"), F.col("a").alias("node"), "open")
+            .unionByName(led.where("rest").select(F.xxhash64("b").alias("key"), F.col("a").alias("node"), F.col("close").alias("open")))
+            .groupBy("key", "node").agg(F.max("open").alias("open"))
             .join(sets.select("node", "n", "weight"), "node")
             .select("key", "node", "n", "weight", "open")
         )
@@ -179,14 +185,21 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _led(compared: DataFrame, percent: int) -> DataFrame:
-    """``a``, its leader ``b``, ``linked``, and ``beyond``: shingles that the leader lacks, one of which ``a``
-    shares with whatever else it is linked to in the list."""
+    """``a``, its leader ``b``, ``linked``, and how the list goes on.
+
+    ``beyond`` are shingles that the leader lacks, one of which ``a`` shares with whatever else it is linked to.
+    That holds unless ``a`` is ``close``: not linked, but so near the leader that a smaller text could be linked
+    to it within the leader.  Close and smaller texts are the ``rest``.
+    """
     inter = F.size(F.array_intersect("common_a", "common_b"))
-    least = F.greatest(F.lit(1), F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent)) - inter)
+    least = F.ceil((F.col("n_a") + F.col("least_n")) * percent / (100 + percent)) - inter
+    close = ~F.col("linked") & (least < 1)
     beyond = F.array_except("common_a", "common_b")
-    rows = compared.select("a", "b", "linked", beyond.alias("beyond"), least.cast("int").alias("least"))
-    few = F.slice("beyond", F.lit(1), F.greatest(F.lit(0), F.size("beyond") - F.col("least") + 1))
-    return rows.select("a", "b", "linked", few.alias("beyond"))
+    few = F.greatest(F.lit(0), F.size(beyond) - F.greatest(least, F.lit(1)) + 1).cast("int")
+    return compared.select(
+        "a", "b", "linked", close.alias("close"), (close | (F.col("n_a") < F.col("n_b"))).alias("rest"),
+        F.slice(beyond, F.lit(1), few).alias("beyond"),
+    )
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
