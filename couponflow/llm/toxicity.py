@@ -27,16 +27,19 @@ BLOCK, NEAREST = 64, 15
 #: Least evidence (log-likelihood ratio) that a term goes with the label.
 EVIDENCE = 20.0
 #: Weight of the share of toxic examples against the votes.
-PRIOR = 0.1
+PRIOR = 0.6
+#: Letters in the beginnings of words that count as terms, since inflected forms share these.
+STEMS = range(3, 8)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def terms_of(text: str | None) -> Counter:
-    """A text's words, lower-cased, and their first four letters, which inflected forms share."""
+    """A text's words, lower-cased, and their beginnings."""
     words = Counter(_WORD.findall((text or "").lower()))
     for word, n in list(words.items()):
-        if len(word) > 4:
-            words[word[:4] + "*"] += n
+        for size in STEMS:
+            if len(word) > size:
+                words[word[:size] + "*"] += n
     return words
 
 
