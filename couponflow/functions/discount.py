@@ -19,8 +19,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal digits with an optional sign, point and exponent; a cast alone would also take "10d" or "NaN".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _number(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    return F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
 
 
 def discount_is_threshold(c: str | Column = "discount_rate") -> Column:

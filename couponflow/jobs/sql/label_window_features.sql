@@ -9,8 +9,7 @@ WITH lines AS (
 lab AS (SELECT * FROM lines WHERE d BETWEEN DATE '2016-04-14' AND DATE '2016-05-13'),
 u AS (SELECT user_id, count(*) AS l_u_get_y, count(DISTINCT coupon_id) AS l_u_kind_sum, count(DISTINCT merchant_id) AS l_s_sum
       FROM lab GROUP BY user_id),
-uc AS (SELECT user_id, coupon_id, count(*) AS l_u_get_x,
-              CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY user_id) AS ratio_y
+uc AS (SELECT user_id, coupon_id, count(*) AS l_u_get_x
        FROM lab WHERE coupon_id IS NOT NULL GROUP BY user_id, coupon_id),
 ud AS (SELECT user_id, d, count(*) AS l_u_dday_get, count(DISTINCT coupon_id) AS l_u_dget_y FROM lab GROUP BY user_id, d),
 udc AS (SELECT user_id, d, coupon_id, count(*) AS l_u_s_c_d FROM lab WHERE coupon_id IS NOT NULL GROUP BY user_id, d, coupon_id),
@@ -23,7 +22,7 @@ SELECT lab.row_id, lab.user_id, lab.merchant_id, lab.coupon_id, lab.d AS date_re
        uc.l_u_get_x, u.l_u_kind_sum, u.l_u_get_y, ud.l_u_dday_get, u.l_u_kind_sum AS l_u_dget_x, ud.l_u_dget_y,
        udc.l_u_s_c_d, u.l_u_get_y AS l_cou_sum, uc.l_u_get_x AS l_c_get_same_times, um.l_same_s, u.l_s_sum,
        ud.l_u_dday_get AS l_same_c_day_x, udc.l_u_s_c_d AS l_same_c_day_y, u.l_u_kind_sum AS l_c_kind,
-       m.l_s_c_kind, mc.l_s_c_same, m.l_s_c_u_kind, m.l_s_c_kind AS s_c_kind, uc.ratio_y, um.ratio
+       m.l_s_c_kind, mc.l_s_c_same, m.l_s_c_u_kind, m.l_s_c_kind AS s_c_kind, CAST(uc.l_u_get_x AS DOUBLE) / u.l_u_get_y AS ratio_y, um.ratio
 FROM lab
 LEFT JOIN u ON u.user_id = lab.user_id
 LEFT JOIN uc ON uc.user_id = lab.user_id AND uc.coupon_id = lab.coupon_id

@@ -39,7 +39,7 @@ class Fold:
         """Lines received in the first range or purchased in the second."""
         rec = F.col("date_received").between(F.lit(self.received_from), F.lit(self.received_to))
         use = F.col("date_used").between(F.lit(self.used_from), F.lit(self.used_to))
-        return df.where(F.coalesce(rec, F.lit(False)) | F.coalesce(use, F.lit(False)))
+        return df.where(rec | use)
 
     def label_rows(self, df: DataFrame) -> DataFrame:
         """Receipts within the label window (training folds only)."""

@@ -40,10 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return _strip_scheme(root)
+        return root
     chosen = sc.getCheckpointDir()
     if chosen and not _strip_scheme(chosen).startswith(local_root()):
-        return _strip_scheme(chosen)
+        return chosen
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder shared by all executors")
     os.makedirs(local_root(), exist_ok=True)
@@ -78,26 +78,6 @@ def new_run(parent: str) -> str:
     return os.path.join(parent, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_run(spark: SparkSession, parent: str, marker: str | tuple[str, ...] = "_SUCCESS") -> str | None:
-    """The newest child of ``parent`` made by :func:`new_run` that holds every ``marker``, if any."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(parent)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
-        reverse=True,
-    )
-    markers = (marker,) if isinstance(marker, str) else marker
-    for name in names:
-        if name.startswith("run-") and all(
-            fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(parent, name, m))) for m in markers
-        ):
-            return os.path.join(parent, name)
-    return None
-
-
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for every run of ``job`` over the same inputs."""
     return os.path.join(checkpoint_root(spark), "couponflow", job, input_key(*inputs))

@@ -26,14 +26,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_log_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+# Names that the platform's files give to columns, where these differ by more than case.
+HEADERS = {"date": "date_used"}
+
+
+def read_log_csv(spark: SparkSession, path: str, schema, headers: dict[str, str] = HEADERS) -> DataFrame:
     """Headered CSV log: every column read as text, then cast by name.
 
+    Header names match in any case, after ``headers`` has renamed them.  A missing
+    column is an error; only ``row_id`` may be absent, and is then NULL.
+
     Reading as text first keeps a stray ``"12.0"`` or blank cell from failing
     the scan; ids go through DECIMAL so ``"12.0"`` still becomes 12.
     """
     text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    text = text.toDF(*[headers.get(c.strip().lower(), c.strip().lower()) for c in text.columns])
     present = set(text.columns)
+    missing = set(schema.fieldNames()) - present - {"row_id"}
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(sorted(missing))}")
     cols = []
     for field in schema.fields:
         c = F.col(field.name) if field.name in present else F.lit(None)

@@ -76,7 +76,8 @@ def test_label_window_features_match_parts(spark, scale):
     assert wide.count() == labels.label_rows(spark, d).count()
     for job, keys in LABEL_PARTS.items():
         part = job(spark, d)
-        cols = [c for c in part.columns if c not in keys]
+        # The wide table takes this share of all the user's label rows, the narrow job of those with a coupon.
+        cols = [c for c in part.columns if c not in keys and c != "ratio_y"]
         joined = wide.where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).select(*keys, *cols).distinct()
         assert normalized(joined.collect()) == normalized(part.select(*keys, *cols).collect())
 

@@ -1,7 +1,7 @@
 """Discount parsing matches a plain Python reading of the rule on random odd spellings.
 
 The texts are made up by Hypothesis from digits, dots, colons (ASCII and
-full-width), spaces and a letter.
+full-width), spaces and letters that other number formats allow.
 """
 
 from __future__ import annotations
@@ -33,7 +33,11 @@ def reference(text):
     return number(text), 0, 0.0, 0.0
 
 
-TEXT = st.one_of(st.none(), st.text(alphabet="0123456789.: ：a", max_size=8))
+TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789.: ：adf", max_size=8),
+    st.sampled_from(["10d", "0.8f", "100f:10", "NaN", "100:NaN", "Infinity", "-Infinity:5"]),
+)
 
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

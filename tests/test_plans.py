@@ -6,6 +6,7 @@ import pytest
 
 from conftest import tables
 from couponflow.jobs import labels, online, profiles, sequence
+from couponflow.plans.folds import FOLD_1
 
 JOBS = [
     profiles.user_profile,
@@ -42,3 +43,13 @@ def test_filters_reach_the_scan(spark):
         assert "date_received" in schema
         for unused in ("discount_rate", "distance", "date_used", "row_id"):
             assert unused not in schema
+
+
+def test_fold_dates_reach_the_scan(spark, tmp_path):
+    days = "date_received DATE, date_used DATE"
+    spark.createDataFrame([], days).write.parquet(f"{tmp_path}/log")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    pushed = physical_plan(FOLD_1.history(spark.read.schema(days).parquet(f"{tmp_path}/log"))).split("PushedFilters: ")[1]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(date_received,2016-01-01)" in pushed
+    assert "LessThanOrEqual(date_used,2016-04-14)" in pushed

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -29,9 +31,9 @@ def test_csv_log_binds_columns_by_name(spark):
 
 def test_csv_ids_written_as_decimals_still_parse(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "ids")
-    spark.createDataFrame([("12.0", "3", "x")], "user_id STRING, merchant_id STRING, extra STRING").write.option(
-        "header", True
-    ).csv(path)
+    others = [F.lit(None).cast("string").alias(c) for c in ("coupon_id", "discount_rate", "distance", "date_received", "date_used")]
+    ids = spark.createDataFrame([("12.0", "3", "x")], "user_id STRING, merchant_id STRING, extra STRING")
+    ids.select("*", *others).write.option("header", True).csv(path)
     back = logs.read_log_csv(spark, path, schemas.STORE_RECEIPTS_RAW).first()
     assert back["user_id"] == 12 and back["merchant_id"] == 3 and back["row_id"] is None
 
@@ -85,3 +87,24 @@ def test_writes_never_replace_an_existing_path(spark):
     with pytest.raises(AnalysisException):
         files.write_predictions(df, path)
     assert files.read_predictions(spark, path).count() == 1
+
+
+def test_platform_headers_are_understood(spark, tmp_path):
+    """Made-up lines under the platform's own column names."""
+    names = ["User_id", "Merchant_id", "Coupon_id", "Discount_rate", "Distance", "Date_received", "Date"]
+    spark.createDataFrame([("1", "2", "3", "0.9", "4", "20160102", "20160103")], names).write.csv(f"{tmp_path}/log", header=True)
+    row = logs.read_offline_log(spark, f"{tmp_path}/log").first()
+    assert (row.user_id, row.merchant_id, row.coupon_id, row.date_received, row.date_used) == (1, 2, 3, "20160102", "20160103")
+
+
+def test_missing_columns_are_an_error(spark, tmp_path):
+    spark.createDataFrame([("1",)], ["user"]).write.csv(f"{tmp_path}/log", header=True)
+    with pytest.raises(ValueError, match="merchant_id"):
+        logs.read_offline_log(spark, f"{tmp_path}/log")
+
+
+def test_matrix_text_survives_the_file(spark, tmp_path):
+    rows = spark.createDataFrame([(1, " 30:5 "), (2, ""), (3, None)], "row_id BIGINT, discount_rate STRING")
+    files.write_feature_matrix(rows, f"{tmp_path}/m")
+    back = files.read_feature_matrix(spark, f"{tmp_path}/m", files.matrix_schema(rows))
+    assert sorted(map(tuple, back.collect())) == [(1, " 30:5 "), (2, ""), (3, None)]

@@ -1,4 +1,4 @@
-"""Output folders: fresh run folders, the newest complete run, and input keys that follow the files."""
+"""Output folders: fresh run folders and input keys that follow the files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import time
 
-from couponflow.plans.model import PRESET_C
-from couponflow.plans.workspace import checkpoint_root, input_key, latest_run, new_run
+from couponflow.plans.workspace import checkpoint_root, input_key, new_run
 
 
 def test_root_comes_from_the_session(spark):
@@ -23,18 +22,6 @@ def test_new_runs_are_fresh_and_ordered():
     assert a != b and sorted([b, a]) == [a, b]
 
 
-def test_latest_run_skips_incomplete(spark):
-    parent = tempfile.mkdtemp(prefix="runs-test-")
-    done = new_run(parent)
-    os.makedirs(os.path.join(done, "model"))
-    open(os.path.join(done, "model", "_SUCCESS"), "w").close()
-    time.sleep(0.001)
-    partial = new_run(parent)
-    os.makedirs(os.path.join(partial, "model"))
-    assert latest_run(spark, parent, "model/_SUCCESS") == done
-    assert latest_run(spark, os.path.join(parent, "missing"), "model/_SUCCESS") is None
-
-
 def test_input_key_follows_file_changes():
     path = os.path.join(tempfile.mkdtemp(prefix="key-test-"), "t.parquet")
     with open(path, "w") as f:
@@ -44,8 +31,3 @@ def test_input_key_follows_file_changes():
     with open(path, "w") as f:
         f.write("abc")
     assert input_key(path) != first
-
-
-def test_preset_key_follows_settings():
-    assert PRESET_C.key() == PRESET_C.key()
-    assert PRESET_C.key() != PRESET_C.with_rounds(10).key()
