@@ -33,9 +33,11 @@ STEMS = range(3, 8)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str | None) -> Counter:
-    """A text's words, lower-cased, and their beginnings."""
-    words = Counter(_WORD.findall((text or "").lower()))
+def terms_of(text: str | None, starts: set[str] | None = None) -> Counter:
+    """A text's words, lower-cased, and their beginnings; with ``starts``, of words whose first three letters
+    are among these."""
+    found = _WORD.findall((text or "").lower())
+    words = Counter(found if starts is None else [w for w in found if w[:3] in starts])
     for word, n in list(words.items()):
         for size in STEMS:
             if len(word) > size:
@@ -49,6 +51,7 @@ class Examples:
     def __init__(self, ids: list[int], labels: list[int], counts: list[dict[str, int]], idf: dict[str, float]):
         self.idf, self.share = idf, (sum(labels) + 0.5) / (len(labels) + 1)
         self.column = {t: i for i, t in enumerate(idf)}
+        self.starts = {t[:3] for t in idf}
         held = [(i, y, c) for i, y, c in zip(ids, labels, counts, strict=True) if c]
         rest = [y for y, c in zip(labels, counts, strict=True) if not c]
         self.share_rest = (sum(rest) + self.share) / (len(rest) + 1)
@@ -66,7 +69,7 @@ class Examples:
             at = np.array([n for n, _ in entries], "int64")
             weight = np.array([w for _, w in entries], "float64")
             np.maximum.at(self.highest[self.column[term]], at // BLOCK, np.nextafter(weight.astype("float32"), np.float32(2)))
-            self.postings[term] = at, weight, np.searchsorted(at, np.arange(blocks + 1) * BLOCK)
+            self.postings[term] = at, weight
 
     def vector(self, count: dict[str, int]) -> dict[str, float]:
         """The unit TF-IDF vector of some term counts."""
@@ -80,24 +83,26 @@ class Examples:
         if not query or not len(self.ids):
             return np.zeros(0, "int64"), np.zeros(0)
         bound = sum(w * self.highest[self.column[t]].astype("float64") for t, w in query.items()) + 1e-9
-        at, cosine = np.zeros(0, "int64"), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 2e-9 or len(at) == k and bound[block] < cosine[-1]:
-                break
-            here = np.zeros(BLOCK)
-            for term, weight in query.items():
-                ids, weights, starts = self.postings[term]
-                part = slice(starts[block], starts[block + 1])
-                here[ids[part] - block * BLOCK] += weight * weights[part]
-            found = np.flatnonzero(here)
-            at, cosine = np.concatenate([at, found + block * BLOCK]), np.concatenate([cosine, here[found]])
-            best = np.lexsort((at, -cosine))[:k]
-            at, cosine = at[best], cosine[best]
-        return at, cosine
+        cosine = np.zeros(self.highest.shape[1] * BLOCK)
+        first = np.zeros(len(bound), bool)
+        first[np.argsort(-bound, kind="stable")[:4]] = True
+        self._open(query, first, cosine)
+        least = np.partition(cosine, -k)[-k]
+        self._open(query, ~first & (bound >= least) & (bound > 2e-9), cosine)
+        found = np.flatnonzero(cosine)
+        best = found[np.lexsort((found, -cosine[found]))[:k]]
+        return best, cosine[best]
+
+    def _open(self, query: dict[str, float], blocks: np.ndarray, cosine: np.ndarray) -> None:
+        """Add up the exact cosines of the examples in some blocks."""
+        for term, weight in query.items():
+            at, weights = self.postings[term]
+            here = blocks[at // BLOCK]
+            cosine[at[here]] += weight * weights[here]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The probability that a text is toxic, and the ids of the examples that say so."""
-        count = {t: n for t, n in terms_of(text).items() if t in self.idf}
+        count = {t: n for t, n in terms_of(text, self.starts).items() if t in self.idf}
         at, cosine = self.nearest(count)
         if not len(at):
             return self.share_rest, []
