@@ -30,19 +30,39 @@ EVIDENCE = 20.0
 PRIOR = 0.6
 #: Letters in the beginnings of words that count as terms, since inflected forms share these.
 STEMS = range(3, 8)
+#: Words whose terms a worker keeps before it starts afresh.
+KNOWN_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str | None, starts: set[str] | None = None) -> Counter:
-    """A text's words, lower-cased, and their beginnings; with ``starts``, of words whose first three letters
-    are among these."""
-    found = _WORD.findall((text or "").lower())
-    words = Counter(found if starts is None else [w for w in found if w[:3] in starts])
-    for word, n in list(words.items()):
-        for size in STEMS:
-            if len(word) > size:
-                words[word[:size] + "*"] += n
-    return words
+class Terms(dict):
+    """The terms that each word stands for: itself and its beginnings, or those of them in ``wanted``.
+
+    Words are looked up once and kept, up to ``KNOWN_WORDS`` of them.
+    """
+
+    def __init__(self, wanted: dict[str, float] | None = None):
+        super().__init__()
+        self.wanted = wanted
+        self.starts = {t[:3] for t in wanted or ()}
+
+    def __missing__(self, word: str) -> list[str]:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        terms = []
+        if self.wanted is None or word[:3] in self.starts:
+            terms = [word, *[word[:size] + "*" for size in STEMS if len(word) > size]]
+        self[word] = terms = terms if self.wanted is None else [t for t in terms if t in self.wanted]
+        return terms
+
+
+def terms_of(text: str | None, terms: Terms) -> Counter:
+    """How often a text's words, lower-cased, stand for each term."""
+    counts = Counter()
+    for word, n in Counter(_WORD.findall((text or "").lower())).items():
+        for term in terms[word]:
+            counts[term] += n
+    return counts
 
 
 class Examples:
@@ -51,7 +71,7 @@ class Examples:
     def __init__(self, ids: list[int], labels: list[int], counts: list[dict[str, int]], idf: dict[str, float]):
         self.idf, self.share = idf, (sum(labels) + 0.5) / (len(labels) + 1)
         self.column = {t: i for i, t in enumerate(idf)}
-        self.starts = {t[:3] for t in idf}
+        self.terms = Terms(idf)
         held = [(i, y, c) for i, y, c in zip(ids, labels, counts, strict=True) if c]
         rest = [y for y, c in zip(labels, counts, strict=True) if not c]
         self.share_rest = (sum(rest) + self.share) / (len(rest) + 1)
@@ -69,7 +89,7 @@ class Examples:
             at = np.array([n for n, _ in entries], "int64")
             weight = np.array([w for _, w in entries], "float64")
             np.maximum.at(self.highest[self.column[term]], at // BLOCK, np.nextafter(weight.astype("float32"), np.float32(2)))
-            self.postings[term] = at, weight
+            self.postings[term] = at, at // BLOCK, weight
 
     def vector(self, count: dict[str, int]) -> dict[str, float]:
         """The unit TF-IDF vector of some term counts."""
@@ -87,7 +107,8 @@ class Examples:
         first = np.zeros(len(bound), bool)
         first[np.argsort(-bound, kind="stable")[:4]] = True
         self._open(query, first, cosine)
-        least = np.partition(cosine, -k)[-k]
+        seen = cosine[cosine > 0]
+        least = np.partition(seen, -k)[-k] if len(seen) >= k else 0.0
         self._open(query, ~first & (bound >= least) & (bound > 2e-9), cosine)
         found = np.flatnonzero(cosine)
         best = found[np.lexsort((found, -cosine[found]))[:k]]
@@ -96,14 +117,13 @@ class Examples:
     def _open(self, query: dict[str, float], blocks: np.ndarray, cosine: np.ndarray) -> None:
         """Add up the exact cosines of the examples in some blocks."""
         for term, weight in query.items():
-            at, weights = self.postings[term]
-            here = blocks[at // BLOCK]
+            at, block, weights = self.postings[term]
+            here = blocks[block]
             cosine[at[here]] += weight * weights[here]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The probability that a text is toxic, and the ids of the examples that say so."""
-        count = {t: n for t, n in terms_of(text, self.starts).items() if t in self.idf}
-        at, cosine = self.nearest(count)
+        at, cosine = self.nearest(terms_of(text, self.terms))
         if not len(at):
             return self.share_rest, []
         return float((cosine @ self.labels[at] + PRIOR * self.share) / (cosine.sum() + PRIOR)), self.ids[at].tolist()
@@ -113,10 +133,11 @@ def _telling_terms(rows: DataFrame) -> dict[str, float]:
     """The terms that go with the toxic label, with their inverse document frequencies in ``rows``."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Terms()
         for batch in batches:
             toxic, clean = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                (toxic if label else clean).update(set(terms_of(text)))
+                (toxic if label else clean).update(terms_of(text, known).keys())
             terms = list(toxic.keys() | clean.keys())
             yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
 
@@ -148,8 +169,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ex
     idf = _telling_terms(rows)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Terms(idf)
         for batch in batches:
-            counts = [{t: n for t, n in terms_of(text).items() if t in idf} for text in batch["text"]]
+            counts = [dict(terms_of(text, known)) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts})
 
     found = rows.mapInPandas(described, "doc_id long, label int, counts map<string,int>").collect()
