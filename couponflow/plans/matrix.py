@@ -14,6 +14,8 @@ adaptive execution from their measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,9 +144,10 @@ def attach_by_key_set(
 ) -> DataFrame:
     """Left-join keyed profiles onto ``rows`` without moving the wide rows per key set.
 
-    Profiles are grouped by key set; each group is joined to a narrow
-    projection of the rows (``id_col`` and the keys), and the narrow results
-    are joined back on ``id_col``.  When a profile is too large to broadcast,
+    Profiles are grouped by key set.  Those of one key set are first joined to
+    each other, where every key is unique, and then once to a narrow projection
+    of the rows (``id_col`` and the keys), so that adaptive execution can split
+    a key with very many rows.  The narrow results are joined back on ``id_col``.  When a profile is too large to broadcast,
     only the narrow projection is shuffled by its keys, and the joins on
     ``id_col`` share one partitioning, so the wide rows are shuffled once,
     not once per key set.  ``keys_from`` (default ``rows``) supplies the ids
@@ -156,9 +159,8 @@ def attach_by_key_set(
         groups.setdefault(tuple(keys), []).append(profile)
     out = rows
     for keys, profiles in groups.items():
-        narrow = source.select(id_col, *keys)
-        for profile in profiles:
-            narrow = attach(narrow, profile, list(keys))
+        profile = reduce(lambda a, b: a.join(b, list(keys), "full"), profiles)
+        narrow = attach(source.select(id_col, *keys), profile, list(keys))
         out = out.join(narrow.drop(*keys), id_col, "left")
     return out
 
