@@ -69,7 +69,7 @@ def online_profile_stream(
         tables.upsert(online_ratios(batch), out_dir, ["user_id"], batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
-    return tables.read_current(spark, out_dir, ONLINE_PROFILE_SCHEMA)
+    return tables.read_current(spark, out_dir, ["user_id"], ONLINE_PROFILE_SCHEMA)
 
 
 def merchant_daily_issues_stream(
@@ -107,7 +107,7 @@ def merchant_daily_issues_stream(
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert_into(lines_dir)), os.path.join(checkpoint_dir, "lines"))
     _run(people.writeStream.outputMode("update").foreachBatch(upsert_into(people_dir)), os.path.join(checkpoint_dir, "people"))
     return (
-        tables.read_current(spark, lines_dir, "merchant_id BIGINT, date_received DATE, s_send_day BIGINT")
-        .join(tables.read_current(spark, people_dir, "merchant_id BIGINT, date_received DATE, s_send_peo BIGINT"), keys)
+        tables.read_current(spark, lines_dir, keys, "merchant_id BIGINT, date_received DATE, s_send_day BIGINT")
+        .join(tables.read_current(spark, people_dir, keys, "merchant_id BIGINT, date_received DATE, s_send_peo BIGINT"), keys)
         .select(*keys, "s_send_day", "s_send_peo")
     )

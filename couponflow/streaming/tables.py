@@ -1,10 +1,14 @@
-"""Versioned output tables for streaming upserts.
+"""Output tables for streaming upserts, kept as changes.
 
-A table is a folder of versions ``v-<batch>-<suffix>``, each a complete
-Parquet copy of the table after that micro-batch.  A version counts once its
-``_SUCCESS`` marker is written, so a reader never sees a half-written one, and
-a replayed batch (after a restart) finds its version complete and skips it.
-Old versions are left in place for the caller's retention policy.
+A table is a folder of versions ``v-<batch>-<kind>-<suffix>``, one for each
+micro-batch.  A ``part`` version holds only the rows that its batch changed; every
+:data:`WHOLE_EVERY`-th one is ``whole`` and holds the complete table, so a reader
+opens a bounded number of versions and takes the newest row of each key.
+
+A version counts once its ``_SUCCESS`` marker is written, so a reader never sees
+a half-written one, and a replayed batch (after a restart) finds its version
+complete and skips it.  Old versions are left in place for the caller's
+retention policy, which must keep the newest whole version and all after it.
 """
 
 from __future__ import annotations
@@ -13,6 +17,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Versions from one complete copy of a table to the next.
+WHOLE_EVERY = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,34 +45,43 @@ def complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, st
     return sorted(out)
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest complete version, if any."""
-    versions = complete_versions(spark, table_dir)
-    return versions[-1][1] if versions else None
+def _since_whole(versions: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The newest whole version and the parts after it."""
+    whole = [i for i, (_, path) in enumerate(versions) if os.path.basename(path).split("-")[2] == "whole"]
+    return versions[whole[-1] :] if whole else versions
+
+
+def _newest(versions: list[tuple[int, DataFrame]], keys: list[str]) -> DataFrame:
+    """For each key, its row in the latest version that has one."""
+    if len(versions) == 1:
+        return versions[0][1]
+    rows = None
+    for batch, df in versions:
+        part = df.select(*keys, F.struct(F.lit(batch).alias("batch"), F.struct("*").alias("row")).alias("latest"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy(*keys).agg(F.max("latest").alias("latest")).select("latest.row.*")
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The newest complete version; before any, an empty table of ``schema`` (or None without one)."""
-    path = current_version(spark, table_dir)
-    if path:
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema) if schema is not None else None
+def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The table after its newest complete version; before any, an empty table of ``schema``."""
+    versions = _since_whole(complete_versions(spark, table_dir))
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return _newest([(batch, spark.read.parquet(path)) for batch, path in versions], keys)
 
 
 def upsert(changed: DataFrame, table_dir: str, keys: list[str], batch_id: int) -> None:
-    """Write the version of ``batch_id``: the current table with ``changed`` rows replacing theirs.
+    """Write the version of ``batch_id``, whose ``changed`` rows replace earlier ones of their keys.
 
-    ``changed`` holds at most one row per key.  Does nothing when the version
-    of ``batch_id`` is already complete.
+    ``changed`` holds at most one row per key; a NULL in a key is a value like
+    any other.  Does nothing when the version of ``batch_id`` is already complete.
     """
     spark = changed.sparkSession
     versions = complete_versions(spark, table_dir)
     if any(b == batch_id for b, _ in versions):
         return
-    earlier = [p for b, p in versions if b < batch_id]
-    if earlier:
-        old = spark.read.parquet(earlier[-1])
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    merged.write.parquet(os.path.join(table_dir, f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+    earlier = _since_whole([v for v in versions if v[0] < batch_id])
+    kind = "part" if len(earlier) % WHOLE_EVERY else "whole"
+    if kind == "whole":
+        changed = _newest([*[(b, spark.read.parquet(p)) for b, p in earlier], (batch_id, changed)], keys)
+    changed.write.parquet(os.path.join(table_dir, f"v-{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from couponflow.jobs import ingest, online, profiles
 from couponflow.streaming import jobs as streams
+from couponflow.streaming import tables as upserts
 from oracle import normalized
 
 PARTS = 5
@@ -84,3 +85,20 @@ def test_streams_before_any_arrival_return_empty_tables(spark):
     ]:
         out = job(spark, landing, os.path.join(work, job.__name__), os.path.join(work, job.__name__ + "-ckpt"), 1)
         assert out.count() == 0 and len(out.columns) == cols
+
+
+def test_upserts_write_only_changed_rows(spark):
+    table, schema = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "table"), "k BIGINT, n BIGINT"
+    want = {}
+
+    def upsert(batch, rows):
+        upserts.upsert(spark.createDataFrame(list(rows.items()), schema), table, ["k"], batch)
+
+    for batch in range(upserts.WHOLE_EVERY + 2):
+        rows = {None: batch, batch % 5: batch} if batch else dict.fromkeys(range(50), 0)
+        want |= rows
+        upsert(batch, rows)
+        upsert(batch, {0: -1})  # a replay of a finished batch changes nothing
+    written = [spark.read.parquet(path).count() for _, path in upserts.complete_versions(spark, table)]
+    assert written == [50] + [2] * (upserts.WHOLE_EVERY - 1) + [51, 2]
+    assert {r.k: r.n for r in upserts.read_current(spark, table, ["k"], schema).collect()} == want
