@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couponflow.plans.workspace import run_dir
 from couponflow.sources import logs
@@ -44,3 +45,25 @@ def ingest_score_receipts(spark: SparkSession, tables_dir: str, out_dir: str | N
     raw = logs.read_table(spark, tables_dir, "score_receipts")
     out_dir = out_dir or run_dir(spark, "ingest_score_receipts")
     return _write_split(spark, logs.typed_score_receipts(raw), logs.score_quarantine(raw), out_dir)
+
+
+def ingest_csv_logs(spark: SparkSession, store_path: str, web_path: str, score_path: str) -> DataFrame:
+    """The usable lines of all three logs, read from the platform's headered CSV files, as one typed table.
+
+    ``log`` names a line's log (``store``, ``web`` or ``score``); columns that this log lacks are NULL.
+    Coupon ids are text, since the online log holds words among them.  An empty cell is NULL.
+    """
+    store = logs.read_offline_log(spark, store_path)
+    typed = {
+        "store": logs.typed_store_receipts(store.where(store.user_id.isNotNull())),
+        "web": logs.typed_web_actions(logs.read_online_log(spark, web_path)),
+        "score": logs.typed_score_receipts(logs.read_scoring_set(spark, score_path)),
+    }
+    parts = [
+        rows.select(F.lit(name).alias("log"), "*").withColumn("coupon_id", F.col("coupon_id").cast("string"))
+        for name, rows in typed.items()
+    ]
+    lines = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    path = os.path.join(run_dir(spark, "ingest_csv_logs"), "typed")
+    lines.write.parquet(path)
+    return spark.read.parquet(path)
