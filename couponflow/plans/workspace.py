@@ -18,7 +18,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_root() -> str:
@@ -73,6 +74,17 @@ def input_key(*paths: str) -> str:
     return h[:12]
 
 
+def files_key(*tables: DataFrame) -> str:
+    """Short key for the files that ``tables`` are read from, in any store Spark reads: it changes with
+    a file's path, size or modification time and with a table's columns."""
+    parts = []
+    for table in tables:
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        count, mixed = table.select(file.alias("file")).distinct().agg(F.count("file"), F.bit_xor("file")).first()
+        parts.append(f"{table.columns}:{count}:{mixed}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
 def new_run(parent: str) -> str:
     """A fresh, never reused child folder of ``parent``; names sort by creation time."""
     return os.path.join(parent, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
