@@ -79,7 +79,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its licences, where their names stand, and how complete the best notice is."""
     found = licenses.find_licenses(read(spark, tables_dir, "documents"))
-    named = F.filter("places", lambda p: p["label"].isin(*PHRASE_LABELS))
+    named = F.filter("places", lambda p: p["named"] & p["label"].isin(*PHRASE_LABELS))
     found = found.select("*", named.alias("named"))
     joined = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
     return found.select(
