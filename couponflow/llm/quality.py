@@ -134,8 +134,8 @@ class Network:
 
 
 def fit(texts: list[str], labels: np.ndarray, share: float, epochs: int = EPOCHS) -> Network:
-    """A network fitted to ``texts``; ``share`` is label 1's share among all labelled documents, which
-    the sample need not keep."""
+    """A network fitted to ``texts``; ``share`` is label 1's share among all labelled documents that
+    are not held out, which the sample need not keep."""
     network, rng = Network(), np.random.default_rng(11)
     padded = [_padded(t) for t in texts]
     for _ in range(epochs):
@@ -154,7 +154,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Net
     Without labelled documents it is left at its start and gives scores near one half.
     """
     rows = training_rows(docs, labels, "quality", sample, per_class=True).orderBy("doc_id").toPandas()
-    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id").cast("long")))
+    share = known.agg(F.avg("quality")).first()[0]
     return fit(list(rows["text"]), rows["label"].to_numpy("float32"), 0.5 if share is None else share)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from couponflow.llm import neighbours, quality, queries, toxicity, web_archive
+from couponflow.llm.labelled import held_out
 
 
 def test_nearest_neighbours(spark):
@@ -76,6 +77,17 @@ def test_classifiers_without_labels_or_rows(spark):
     assert quality.score_quality(docs.limit(0), network).count() == toxicity.score_toxicity(docs.limit(0), examples).count() == 0
 
 
+def test_quality_learns_nothing_from_held_out_labels(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('made-up text ', id) AS text")
+    usual = F.col("doc_id") % 2
+    shifts = [
+        quality.fit_quality(docs, docs.select("doc_id", F.when(held_out(F.col("doc_id")), k).otherwise(usual).alias("quality")))
+        .weights["out_shift"]
+        for k in (0, 1)
+    ]
+    assert np.array_equal(*shifts)
+
+
 def test_nearest_examples_are_exact():
     """The index returns what comparing with every example gives."""
     rng = np.random.default_rng(6)
