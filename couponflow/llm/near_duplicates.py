@@ -31,8 +31,8 @@ from couponflow.llm.storage import written
 
 #: Hashes in a sketch.
 SKETCH = 32
-#: Four standard deviations of a similarity estimated from a sketch.
-SLACK = 0.27
+#: How far a similarity estimated from a sketch may lie below the true one: six standard deviations.
+SLACK = 0.4
 #: Lists with up to this many texts left to place compare these with all others; longer ones get a leader.
 SHORT = 32
 #: Word hashes that a worker keeps before it starts afresh.
@@ -92,7 +92,7 @@ def _overlapping(texts: DataFrame, similarity: float) -> DataFrame:
         values.join(shared, "value")
         .groupBy("node", "kept")
         .count()
-        .where(F.col("count") >= F.col("kept") * (similarity - 1.6 * SLACK))
+        .where(F.col("count") >= F.col("kept") * (similarity - 1.1 * SLACK))
         .select("node")
     )
 

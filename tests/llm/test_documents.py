@@ -69,6 +69,17 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_at_the_threshold(spark):
+    """Exactly 85 % in common, though only 18 of the 32 hashes in their sketches agree."""
+    rng = random.Random(2584)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(1112)]
+    other = list(words)
+    for at in range(5, 1085, 36):
+        other[at] = f"x{rng.randrange(10**6)}"
+    df = spark.createDataFrame([(1, " ".join(words), 0, ""), (2, " ".join(other), 0, "")], SCHEMA)
+    assert {r.component_id for r in near_duplicates.near_duplicates(df, 3, 85).collect()} == {1}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(100, 101), (102, 101)], "a long, b long")
