@@ -21,6 +21,7 @@ from couponflow.llm import (
     pii,
     quality,
     toxicity,
+    url_filter,
     web_archive,
 )
 from couponflow.llm.labelled import held_out
@@ -31,6 +32,11 @@ from couponflow.plans import workspace
 SECRET_KINDS = ("assign", "access", "hex")
 PERSONAL_KINDS = ("email", "ip", "card", "phone")
 PHRASE_LABELS = ("gpl", "apache", "cc-by", "mit")
+#: Parts of domains and paths that are allowed or blocked, whatever their hosts are called.
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+#: Words in the names of hosts whose pages are of no use.
+UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -148,3 +154,22 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth vector, its five nearest others by cosine."""
     return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed: by the longest rule that fits it, else unless its host has an unwanted
+    word in its name."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+    unwanted = pages.select(host.alias("key")).where(F.col("key").rlike(rf"(^|[.-])({'|'.join(UNWANTED_WORDS)})([.-]|$)"))
+    rules = lambda urls: spark.createDataFrame([(u,) for u in urls], "key string")
+    found = url_filter.match_lists(
+        pages, {"allowed": rules(ALLOWED_URLS), "blocked": rules(BLOCKED_URLS), "unwanted": unwanted}
+    )
+    length = lambda c: F.coalesce(F.length(c), F.lit(0))
+    allowed = length("allowed") > length("blocked")
+    rule = F.when(allowed, F.col("allowed")).otherwise(F.col("blocked"))
+    block = ~allowed & (F.col("blocked").isNotNull() | F.col("unwanted").isNotNull())
+    return found.select(
+        "page_id", "host", "path", rule.alias("rule"), F.when(block, "block").otherwise("allow").alias("verdict")
+    )
