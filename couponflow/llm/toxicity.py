@@ -185,11 +185,12 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     Null and empty texts, and texts without any telling term, get the share of toxic examples among those
     without one.  Repeated rows and null ids pass through; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples.__dict__)
+    # Plain values only: workers may not have this package, and look words up afresh.
+    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in examples.__dict__.items() if k != "terms"})
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = Examples.__new__(Examples)
-        model.__dict__.update(shared.value)
+        model.__dict__.update(shared.value, terms=Terms(shared.value["idf"]))
         for batch in batches:
             found = [model.score(text) for text in batch["text"]]
             yield pd.DataFrame(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from difflib import SequenceMatcher
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -95,17 +96,44 @@ def test_benchmark_passages(spark):
     for at in (3, 11, 17, 24, 33):
         swapped[at] = "other"
     filler = " ".join(f"f{i}" for i in range(50))
-    texts = [f"{filler} {' '.join(item)}", f"{filler} {' '.join(swapped)} {filler}", filler, f"{filler} {' '.join(item[:20])}", "", None]
+    longer, quoted = item[:20] + ["added"] + item[20:], item[:20]
+    passages = [item, swapped, [], quoted, item[:10], longer, item[:17] + item[18:], "four short words here".split()]
+    texts = [f"{filler} {' '.join(p)} {filler}" for p in passages] + ["", None, "four short other words here"]
     df = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)] + [(0, texts[0], 0, "")], SCHEMA)
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "short"), (9, None), (None, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame(
+        [(7, " ".join(item)), (8, "four short words here"), (9, None), (None, "")], "item_id long, text string"
+    )
     got = sorted((r.doc_id, r.item_id, r.start, r.matched) for r in decontamination.find_passages(df, benchmark).collect())
-    assert got == [(0, 7, 50, 40), (1, 7, 50, 35)]
+    assert got == [(0, 7, 50, 40), (1, 7, 50, 35), (3, 7, 50, 20), (5, 7, 50, 40), (6, 7, 49, 39), (7, 8, 50, 4)]
     kept = decontamination.drop_contaminated(df, benchmark)
-    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [2, 4, 8, 9, 10]
     assert decontamination.find_passages(df, benchmark.limit(0)).count() == 0
     assert decontamination.find_passages(df.limit(0), benchmark).count() == 0
 
 
+def test_recall_of_edited_benchmark_passages(spark):
+    """Made-up items of many lengths, each quoted with a tenth of its words replaced, added or left out, found as a
+    plain comparison of word sequences finds them."""
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.randrange(12, 80))] for _ in range(120)]
+    rows = []
+    for i, item in enumerate(items):
+        edited = list(item)
+        for _ in range(max(1, len(item) // 10)):
+            at, kind = rng.randrange(len(edited)), rng.randrange(3)
+            edited[at : at + (kind < 2)] = ["new"] * (kind != 1)
+        rows.append((i, " ".join(f"f{rng.randrange(3000)}" for _ in range(30)) + " " + " ".join(edited), 0, ""))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+
+    def holds(text, item):
+        blocks = SequenceMatcher(None, text, item, autojunk=False).get_matching_blocks()
+        return sum(b.size for b in blocks) >= 0.8 * len(item)
+
+    held = {(i, i) for i, item in enumerate(items) if holds(rows[i][1].split(), item)}
+    assert all(i == j for i, j in found) and len(found & held) >= 0.9 * len(held) and len(held) > 100
+
+
 def test_packing(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = ["word " * n for n in (1, 50, 700, 1023, 1024, 5000)] + ["", None, "a  b\n\n c's <|endoftext|> ²é", "x" * 3000]
