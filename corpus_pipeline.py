@@ -23,10 +23,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    dropped = near_duplicates.near_duplicates(docs, width=5, percent=80).where("not kept").select("doc_id")
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    return rows.join(dropped, "doc_id", "left_anti").select("doc.*")
+    """Keep one document of each group that shares 80 % of its five-word shingles, and one of several equal rows.
+
+    Rows are told apart by id and text together, so of two texts under one id only the copy goes, and ids may be null.
+    Null and empty texts are copies of nothing.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"), width=5, percent=80)
+    groups = written(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("kept").alias("kept")), "near-copies")
+    rest = docs.select(F.struct("*").alias("doc"), row.alias("doc_id")).join(groups.where("not kept"), "doc_id", "left_anti")
+    again = groups.where("kept and rows > 1")
+    once = rest.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("doc").alias("doc"))
+    return rest.join(again, "doc_id", "left_anti").select("doc.*").unionByName(once.select("doc.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
