@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from couponflow.functions.dates import parse_day
 from couponflow.sources import schemas
@@ -30,21 +31,48 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 HEADERS = {"date": "date_used"}
 
 
+def csv_text(spark: SparkSession, path: str, headers: dict[str, str] = HEADERS) -> DataFrame:
+    """A headered CSV file as text, columns named in lower case after ``headers`` has renamed them.
+
+    ``_broken`` holds the whole line where it has more or fewer fields than the header, else NULL.
+    """
+    names = spark.read.option("header", True).csv(path).columns
+    named = [headers.get(c.strip().lower(), c.strip().lower()) for c in names]
+    schema = StructType([StructField(c, StringType()) for c in [*named, "_broken"]])
+    # Pruned columns would not be counted.
+    options = {"header": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken", "columnPruning": False}
+    text = spark.read.schema(schema).options(**options).csv(path)
+    # Spark refuses a scan for broken lines alone, so another column takes part; no line ends in a line break.
+    return text.withColumn("_broken", F.nullif("_broken", F.concat(F.col(named[0]), F.lit("\n"))))
+
+
+def broken_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line`` (from 1, among all data lines) and ``text`` of the lines that :func:`read_log_csv` sets aside."""
+    from couponflow.sources.files import with_input_order
+
+    lines = with_input_order(csv_text(spark, path), "_line").where("_broken is not null")
+    return lines.select((F.col("_line") + 1).alias("line"), F.col("_broken").alias("text"))
+
+
 def read_log_csv(spark: SparkSession, path: str, schema, headers: dict[str, str] = HEADERS) -> DataFrame:
     """Headered CSV log: every column read as text, then cast by name.
 
-    Header names match in any case, after ``headers`` has renamed them.  A missing
-    column is an error; only ``row_id`` may be absent, and is then NULL.
+    Header names match in any case, after ``headers`` has renamed them.  A missing column is an error; only ``row_id``
+    may be absent, and is then the line's position, from 1, among all data lines.  Lines with more or fewer fields than
+    the header are set aside (:func:`broken_csv_lines`).
 
     Reading as text first keeps a stray ``"12.0"`` or blank cell from failing
     the scan; ids go through DECIMAL so ``"12.0"`` still becomes 12.
     """
-    text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    text = text.toDF(*[headers.get(c.strip().lower(), c.strip().lower()) for c in text.columns])
+    from couponflow.sources.files import with_input_order
+
+    text = csv_text(spark, path, headers)
     present = set(text.columns)
     missing = set(schema.fieldNames()) - present - {"row_id"}
     if missing:
         raise ValueError(f"{path} has no column for {', '.join(sorted(missing))}")
+    if "row_id" in schema.fieldNames():
+        text = with_input_order(text, "_line")
     cols = []
     for field in schema.fields:
         c = F.col(field.name) if field.name in present else F.lit(None)
@@ -53,23 +81,13 @@ def read_log_csv(spark: SparkSession, path: str, schema, headers: dict[str, str]
             c = c.try_cast("decimal(38,6)").try_cast(kind)
         elif kind != "string":
             c = c.try_cast(kind)
-        cols.append(c.alias(field.name))
-    return text.select(*cols)
-
-
-def _with_line_ids(df: DataFrame, schema) -> DataFrame:
-    """Give a log without its own ``row_id`` one from each line's position in its files."""
-    if "row_id" not in schema.fieldNames():
-        return df
-    from couponflow.sources.files import with_input_order
-
-    numbered = with_input_order(df, "_line")
-    return numbered.withColumn("row_id", F.coalesce(F.col("row_id"), F.col("_line") + 1)).drop("_line")
+        cols.append((F.coalesce(c, F.col("_line") + 1) if field.name == "row_id" else c).alias(field.name))
+    return text.where("_broken is null").select(*cols)
 
 
 def read_offline_log(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV of in-store lines, bound by name; lines without an id are numbered by position."""
-    return _with_line_ids(read_log_csv(spark, path, schemas.STORE_RECEIPTS_RAW), schemas.STORE_RECEIPTS_RAW)
+    return read_log_csv(spark, path, schemas.STORE_RECEIPTS_RAW)
 
 
 def read_online_log(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +97,7 @@ def read_online_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_scoring_set(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV of receipts to score, bound by name; lines without an id are numbered by position."""
-    return _with_line_ids(read_log_csv(spark, path, schemas.SCORE_RECEIPTS_RAW), schemas.SCORE_RECEIPTS_RAW)
+    return read_log_csv(spark, path, schemas.SCORE_RECEIPTS_RAW)
 
 
 def read_feature_tables(spark: SparkSession, paths: list[str]) -> DataFrame:

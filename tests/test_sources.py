@@ -35,7 +35,7 @@ def test_csv_ids_written_as_decimals_still_parse(spark):
     ids = spark.createDataFrame([("12.0", "3", "x")], "user_id STRING, merchant_id STRING, extra STRING")
     ids.select("*", *others).write.option("header", True).csv(path)
     back = logs.read_log_csv(spark, path, schemas.STORE_RECEIPTS_RAW).first()
-    assert back["user_id"] == 12 and back["merchant_id"] == 3 and back["row_id"] is None
+    assert back["user_id"] == 12 and back["merchant_id"] == 3 and back["row_id"] == 1
 
 
 def test_prediction_file_round_trip_keeps_order(spark):
@@ -59,6 +59,17 @@ def test_offline_log_without_ids_is_numbered_by_position(spark):
     assert ids == list(range(1, parquet.count() + 1))
 
 
+def test_lines_with_a_wrong_number_of_fields_are_set_aside(spark, tmp_path):
+    """Made-up lines: one lacks a field, one has one more, one is a single word."""
+    header = "User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date"
+    lines = [header, "1,2,3,0.9,1,20160101,", "4,5,6,0.9,1,20160101", "7,8,9,0.9,1,20160101,,", "word", "10,11,12,0.9,,,"]
+    (tmp_path / "log.csv").write_text("\n".join(lines) + "\n")
+    path = str(tmp_path / "log.csv")
+    assert sorted((r.row_id, r.user_id) for r in logs.read_offline_log(spark, path).collect()) == [(1, 1), (5, 10)]
+    assert logs.read_offline_log(spark, path).count() == 2
+    assert sorted(map(tuple, logs.broken_csv_lines(spark, path).collect())) == [(n, lines[n]) for n in (2, 3, 4)]
+
+
 def test_read_feature_tables_unions_by_name(spark):
     base = tempfile.mkdtemp(prefix="tables-test-")
     a, b = os.path.join(base, "a"), os.path.join(base, "b")
