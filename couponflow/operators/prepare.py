@@ -1,7 +1,7 @@
 """Per-line preparation of the logs: filled distance, calendar columns, outcomes.
 
 Everything here is a narrow transformation (no shuffle) except the calendar
-join, whose calendar side is size-checked and broadcast.
+join, for which Spark chooses a strategy from the calendar's measured size.
 """
 
 from __future__ import annotations
