@@ -1,9 +1,10 @@
 """Score toxicity by the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that tell the labels apart.  A block-max inverted
-index finds a document's nearest examples by exact cosine: each term's postings are cut into blocks, whose
-largest weights bound what any example in them can reach, so most blocks are never opened.  The examples
-vote, weighted by nearness, and are returned as evidence.
+Examples and documents are TF-IDF vectors over all words of the examples; words that go with the toxic label weigh more.
+A block-max inverted index finds a document's nearest examples by exact cosine: each word's postings are cut into blocks,
+whose largest weights bound what any example in them can reach, so blocks that can't hold a nearest one are never opened.
+Words of many examples would open every block; their weights stand in full rows and are multiplied for many texts at once.
+The examples vote, weighted by nearness, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -18,181 +19,165 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponflow.llm.labelled import training_rows
-from couponflow.llm.storage import written
 
-#: Labelled documents that serve as examples, and terms that they are compared by, at most.
-SAMPLE, TERMS = 20_000, 8_000
+#: Labelled documents that serve as examples, at most.
+SAMPLE = 3_000
 #: Examples in a block of the index, and how many nearest ones vote.
 BLOCK, NEAREST = 64, 15
-#: Least evidence (log-likelihood ratio) that a term goes with the label.
-EVIDENCE = 20.0
+#: Share of the examples from which on a word's weights stand in a full row, and texts compared at once.
+COMMON, TEXTS = 1 / 16, 64
+#: Least evidence (log-likelihood ratio) that a word goes with the toxic label, and how much more such words weigh.
+EVIDENCE, TELLING = 20.0, 5.0
 #: Weight of the share of toxic examples against the votes.
-PRIOR = 0.6
-#: Letters in the beginnings of words that count as terms, since inflected forms share these.
-STEMS = range(3, 8)
-#: Words whose terms a worker keeps before it starts afresh.
-KNOWN_WORDS = 200_000
+PRIOR = 0.1
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-class Terms(dict):
-    """The terms that each word stands for: itself and its beginnings, or those of them in ``wanted``.
+def word_counts(text: str | None) -> Counter:
+    """How often a text holds each word, lower-cased."""
+    return Counter(_WORD.findall((text or "").lower()))
 
-    Words are looked up once and kept, up to ``KNOWN_WORDS`` of them.
-    """
-
-    def __init__(self, wanted: dict[str, float] | None = None):
-        super().__init__()
-        self.wanted = wanted
-        self.starts = {t[:3] for t in wanted or ()}
-
-    def __missing__(self, word: str) -> list[str]:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        terms = []
-        if self.wanted is None or word[:3] in self.starts:
-            terms = [word, *[word[:size] + "*" for size in STEMS if len(word) > size]]
-        self[word] = terms = terms if self.wanted is None else [t for t in terms if t in self.wanted]
-        return terms
 
-
-def terms_of(text: str | None, terms: Terms) -> Counter:
-    """How often a text's words, lower-cased, stand for each term."""
-    counts = Counter()
-    for word, n in Counter(_WORD.findall((text or "").lower())).items():
-        for term in terms[word]:
-            counts[term] += n
-    return counts
+def _within(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of several ranges, one range after the other, and the range that each belongs to."""
+    size = end - first
+    of = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(of)) + (first - size.cumsum() + size)[of], of
 
 
 class Examples:
-    """Labelled examples and their block-max inverted index."""
-
-    def __init__(self, ids: list[int], labels: list[int], counts: list[dict[str, int]], idf: dict[str, float]):
-        self.idf, self.share = idf, (sum(labels) + 0.5) / (len(labels) + 1)
-        self.column = {t: i for i, t in enumerate(idf)}
-        self.terms = Terms(idf)
-        held = [(i, y, c) for i, y, c in zip(ids, labels, counts, strict=True) if c]
-        rest = [y for y, c in zip(labels, counts, strict=True) if not c]
-        self.share_rest = (sum(rest) + self.share) / (len(rest) + 1)
-        held.sort(key=lambda e: (sorted(e[2]), e[0]))  # alike examples share blocks, which tightens the bounds
+    """Labelled examples and their block-max inverted index, in plain arrays."""
+
+    def __init__(self, ids: list[int], labels: list[int], counts: list[dict[str, int]]):
+        both, toxic = Counter(), Counter()
+        for label, count in zip(labels, counts, strict=True):
+            both.update(count.keys())
+            toxic.update(count.keys() if label else ())
+        both = dict(both.most_common())
+        self.column = {word: i for i, word in enumerate(both)}  # the most frequent words come first
+        self.share = (sum(labels) + 0.5) / (len(labels) + 1)
+        self.weight, telling = self._weights(
+            np.array(list(both.values()), "float64"), np.array([toxic[w] for w in both], "float64"), len(labels), sum(labels)
+        )
+
+        def alike(example):  # alike examples share blocks, which tightens the bounds
+            words = sorted(example[2], key=lambda w: (-example[2][w], w))
+            return [w for w in sorted(words) if telling[self.column[w]]], words[:2], example[0]
+
+        held = sorted(zip(ids, labels, counts, strict=True), key=alike)
         self.ids = np.array([e[0] for e in held], "int64")
         self.labels = np.array([e[1] for e in held], "float64")
-        postings: dict[str, list[tuple[int, float]]] = {t: [] for t in idf}
-        for n, (_, _, count) in enumerate(held):
-            for term, weight in self.vector(count).items():
-                postings[term].append((n, weight))
-        blocks = -(-len(held) // BLOCK)
-        self.highest = np.zeros((len(idf), blocks), "float32")
-        self.postings = {}
-        for term, entries in postings.items():
-            at = np.array([n for n, _ in entries], "int64")
-            weight = np.array([w for _, w in entries], "float64")
-            np.maximum.at(self.highest[self.column[term]], at // BLOCK, np.nextafter(weight.astype("float32"), np.float32(2)))
-            self.postings[term] = at, at // BLOCK, weight
-
-    def vector(self, count: dict[str, int]) -> dict[str, float]:
-        """The unit TF-IDF vector of some term counts."""
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in sorted(count.items()) if t in self.idf}
-        norm = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / norm for t, w in raw.items()}
-
-    def nearest(self, count: dict[str, int], k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine above 0, and the cosines; ties go to earlier examples."""
-        query = self.vector(count)
-        if not query or not len(self.ids):
+        at = np.repeat(np.arange(len(held)), [len(e[2]) for e in held])
+        column = np.array([self.column[w] for e in held for w in e[2]], "int64")
+        value = (1 + np.log(np.array([n for e in held for n in e[2].values()], "float64"))) * self.weight[column]
+        value /= np.sqrt(np.bincount(at, value**2, len(held)))[at]
+        order = np.lexsort((at, column))
+        at, value, column = at[order].astype("int32"), value[order], column[order]
+        self.rows = np.zeros((sum(n >= COMMON * len(held) for n in both.values()), len(held)))
+        rare = np.searchsorted(column, len(self.rows))
+        self.rows[column[:rare], at[:rare]] = value[:rare]
+        self.at, self.value, column = at[rare:], value[rare:], column[rare:]
+        # A block of a word's postings begins where the word or the block of examples changes.
+        block = self.at // BLOCK
+        new = np.ones(len(block), bool)
+        new[1:] = (column[1:] != column[:-1]) | (block[1:] != block[:-1])
+        self.start = np.append(np.flatnonzero(new), len(block))
+        self.block = block[new]
+        self.highest = np.maximum.reduceat(self.value, self.start[:-1]) if len(block) else self.value
+        self.first = np.searchsorted(column[new], np.arange(len(self.column) + 1))
+
+    @staticmethod
+    def _weights(both: np.ndarray, toxic: np.ndarray, rows: int, positive: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's weight, from the number of all and of toxic examples that hold it, and whether it is telling."""
+        idf = np.log(rows / both) + 0.1
+        if not 0 < positive < rows:
+            return idf, np.zeros(len(both), bool)
+        share, clean = positive / rows, both - toxic
+        part = lambda n, expected: n * np.log(np.maximum(n, 0.5) / expected)
+        ratio = 2 * (part(toxic, both * share) + part(clean, both * (1 - share)))
+        telling = (ratio > EVIDENCE) & (toxic / positive > 3 * clean / (rows - positive))
+        return np.where(telling, TELLING, 1.0) * idf, telling
+
+    def vector(self, count: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a text's known words and their weights, a vector of length 1."""
+        known = [(self.column[w], n) for w, n in count.items() if w in self.column]
+        column, n = np.array(known, "int64").reshape(-1, 2).T
+        weight = (1 + np.log(n)) * self.weight[column]
+        return column, weight / np.sqrt(weight @ weight) if len(weight) else weight
+
+    def nearest(self, counts: list[dict[str, int]], k: int = NEAREST) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples of largest cosine above 0, and the cosines; ties go to earlier examples."""
+        vectors, common = [self.vector(c) for c in counts], np.zeros((len(counts), len(self.rows)))
+        for row, (column, weight) in zip(common, vectors):
+            full = column < len(self.rows)
+            row[column[full]] = weight[full]
+        return [self._nearest(*v, part, k) for v, part in zip(vectors, common @ self.rows)]
+
+    def _nearest(self, column: np.ndarray, weight: np.ndarray, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of one vector, given what its common words add to each cosine."""
+        if not len(column):
             return np.zeros(0, "int64"), np.zeros(0)
-        bound = sum(w * self.highest[self.column[t]].astype("float64") for t, w in query.items()) + 1e-9
-        cosine = np.zeros(self.highest.shape[1] * BLOCK)
-        first = np.zeros(len(bound), bool)
-        first[np.argsort(-bound, kind="stable")[:4]] = True
-        self._open(query, first, cosine)
-        seen = cosine[cosine > 0]
-        least = np.partition(seen, -k)[-k] if len(seen) >= k else 0.0
-        self._open(query, ~first & (bound >= least) & (bound > 2e-9), cosine)
-        found = np.flatnonzero(cosine)
-        best = found[np.lexsort((found, -cosine[found]))[:k]]
-        return best, cosine[best]
-
-    def _open(self, query: dict[str, float], blocks: np.ndarray, cosine: np.ndarray) -> None:
-        """Add up the exact cosines of the examples in some blocks."""
-        for term, weight in query.items():
-            at, block, weights = self.postings[term]
-            here = blocks[block]
-            cosine[at[here]] += weight * weights[here]
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The probability that a text is toxic, and the ids of the examples that say so."""
-        at, cosine = self.nearest(terms_of(text, self.terms))
-        if not len(at):
-            return self.share_rest, []
-        return float((cosine @ self.labels[at] + PRIOR * self.share) / (cosine.sum() + PRIOR)), self.ids[at].tolist()
+        place, of = _within(self.first[column], self.first[column + 1])
+        block, weight = self.block[place], weight[of]
+        starts = np.arange(0, len(cosine), BLOCK)
+        bound = np.maximum.reduceat(cosine, starts) + np.bincount(block, self.highest[place] * weight, len(starts)) + 1e-9
 
+        def opened(blocks: np.ndarray) -> np.ndarray:
+            """The cosines of the examples in some blocks, 0 elsewhere."""
+            here = blocks[block]
+            posting, of = _within(self.start[place[here]], self.start[place[here] + 1])
+            rare = np.bincount(self.at[posting], self.value[posting] * weight[here][of], len(cosine))
+            return (cosine + rare) * np.repeat(blocks, BLOCK)[: len(cosine)]
 
-def _telling_terms(rows: DataFrame) -> dict[str, float]:
-    """The terms that go with the toxic label, with their inverse document frequencies in ``rows``."""
+        first = np.zeros(len(bound), bool)
+        first[np.argsort(-bound, kind="stable")[:4]] = True
+        found = opened(first)
+        least = np.partition(found, -k)[-k] if len(found) >= k else 0.0
+        found = np.round(found + opened(~first & (bound >= least)), 12)
+        best = np.flatnonzero(found >= max(np.partition(found, -k)[-k] if len(found) >= k else 0.0, 1e-12))
+        best = best[np.lexsort((best, -found[best]))[:k]]
+        return best, found[best]
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Terms()
-        for batch in batches:
-            toxic, clean = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["label"], strict=True):
-                (toxic if label else clean).update(terms_of(text, known).keys())
-            terms = list(toxic.keys() | clean.keys())
-            yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
-
-    total = rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
-    a, b = float(total[0] or 0), float(total[1] or 0)
-    if not a or not b:
-        return {}
-    x, y = F.col("toxic"), F.col("clean")
-    expected = lambda part: (x + y) * part / (a + b)
-    ratio = 2 * (
-        x * F.log(F.greatest(x, F.lit(0.5)) / expected(a)) + y * F.log(F.greatest(y, F.lit(0.5)) / expected(b))
-    )
-    terms = (
-        rows.mapInPandas(counted, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((x / a > 3 * y / b) & (ratio > EVIDENCE))
-        .orderBy(ratio.desc(), "term")
-        .limit(TERMS)
-        .collect()
-    )
-    return {t.term: float(np.log((a + b) / (t.toxic + t.clean)) + 0.1) for t in terms}
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the probability that it is toxic, and the ids of the examples that say so."""
+        for n in range(0, len(texts), TEXTS):
+            for at, cosine in self.nearest([word_counts(text) for text in texts[n : n + TEXTS]]):
+                votes = cosine @ self.labels[at] + PRIOR * self.share
+                yield float(votes / (cosine.sum() + PRIOR)), self.ids[at].tolist()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Examples:
     """The index over at most ``sample`` labelled documents, whole texts; without any, every text gets
     the same score."""
-    rows = written(training_rows(docs, labels, "toxic", sample), "toxicity-examples")
-    idf = _telling_terms(rows)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Terms(idf)
         for batch in batches:
-            counts = [dict(terms_of(text, known)) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts})
+            counts = [word_counts(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "label": batch["label"],
+                "words": [list(c) for c in counts], "counts": [list(c.values()) for c in counts],
+            })
 
-    found = rows.mapInPandas(described, "doc_id long, label int, counts map<string,int>").collect()
-    found.sort(key=lambda r: r.doc_id)
-    return Examples([r.doc_id for r in found], [r.label for r in found], [r.counts for r in found], idf)
+    rows = training_rows(docs, labels, "toxic", sample)
+    found = rows.mapInPandas(described, "doc_id long, label int, words array<string>, counts array<int>").collect()
+    found.sort(key=lambda r: (r.doc_id, r.words))
+    return Examples([r.doc_id for r in found], [r.label for r in found], [dict(zip(r.words, r.counts)) for r in found])
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``evidence`` (ids of the nearest examples, nearest first).
 
-    Null and empty texts, and texts without any telling term, get the share of toxic examples among those
-    without one.  Repeated rows and null ids pass through; other columns are left out.
+    Null and empty texts, and texts without a word of the examples, get the share of toxic examples and no
+    evidence.  Repeated rows and null ids pass through; other columns are left out.
     """
-    # Plain values only: workers may not have this package, and look words up afresh.
-    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in examples.__dict__.items() if k != "terms"})
+    # Plain values only: workers may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(examples.__dict__)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = Examples.__new__(Examples)
-        model.__dict__.update(shared.value, terms=Terms(shared.value["idf"]))
+        model.__dict__.update(shared.value)
         for batch in batches:
-            found = [model.score(text) for text in batch["text"]]
+            found = list(model.scores(batch["text"].tolist()))
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in found], "evidence": [e for _, e in found]}
             )

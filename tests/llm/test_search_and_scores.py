@@ -89,15 +89,24 @@ def test_quality_learns_nothing_from_held_out_labels(spark):
 
 
 def test_nearest_examples_are_exact():
-    """The index returns what comparing with every example gives."""
+    """The index returns what comparing all words with every example gives; a text sharing any word has evidence."""
     rng = np.random.default_rng(6)
-    terms = [f"t{i}" for i in range(40)]
-    draw = lambda: {terms[i]: int(rng.integers(1, 4)) for i in rng.choice(40, rng.integers(1, 6), replace=False)}
-    counts = [draw() for _ in range(900)]
-    index = toxicity.Examples(list(range(900)), [i % 2 for i in range(900)], counts, {t: 1 + i / 40 for i, t in enumerate(terms)})
-    for _ in range(40):
-        query = draw()
-        q = index.vector(query)
-        cosine = sorted((-round(sum(w * q.get(t, 0) for t, w in index.vector(c).items()), 9) for c in counts))[:15]
-        got = [-round(x, 9) for x in index.nearest(query)[1]]
-        assert np.allclose(got, [c for c in cosine if c < 0], atol=1e-8)
+    usual, rare = [f"u{i}" for i in range(12)], [f"r{i}" for i in range(300)]
+
+    def draw():
+        words = [*rng.choice(usual, rng.integers(0, 6), replace=False), *rng.choice(rare, rng.integers(1, 6), replace=False)]
+        return {str(w): int(rng.integers(1, 4)) for w in words}
+
+    counts = [draw() for _ in range(900)] + [{}, {"once": 1}]
+    counts[500:540] = [counts[500]] * 40
+    index = toxicity.Examples(list(range(902)), [int("r1" in c or "r2" in c) for c in counts], counts)
+    assert 0 < len(index.rows) < len(index.column)
+    unit = lambda count: dict(zip(*(x.tolist() for x in index.vector(count))))
+    examples = [unit(c) for c in counts]
+    queries = [draw() for _ in range(60)] + [counts[500], {"once": 2}, {"unknown": 1}, {}]
+    for query, (at, cosine) in zip(queries, index.nearest(queries), strict=True):
+        q = unit(query)
+        all_of = np.array([sum(w * q.get(t, 0) for t, w in e.items()) for e in examples])
+        expected = np.sort(all_of[all_of > 0])[::-1][:15]
+        assert np.allclose(cosine, expected, atol=1e-9) and np.allclose(all_of[index.ids[at]], cosine, atol=1e-9)
+    assert [len(at) for at, _ in index.nearest(queries[-3:])] == [1, 0, 0]
