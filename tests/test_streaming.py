@@ -74,6 +74,16 @@ def test_merchant_daily_issues_stream(spark):
     assert got == normalized(profiles.merchant_daily_issues(spark, d).collect())
 
 
+def test_many_small_files_make_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    lines = spark.read.parquet(os.path.join(tables("sf0.001"), "web_actions.parquet"))
+    lines.repartition(12).write.parquet(landing)
+    got = streams.online_profile_stream(spark, landing, out, os.path.join(work, "ckpt"))
+    assert len(upserts.complete_versions(spark, out)) == 1
+    assert normalized(got.collect()) == normalized(online.online_profile(spark, tables("sf0.001")).collect())
+
+
 def test_streams_before_any_arrival_return_empty_tables(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(work, "landing")
