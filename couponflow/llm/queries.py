@@ -26,7 +26,7 @@ from couponflow.llm import (
 )
 from couponflow.llm.labelled import held_out
 from couponflow.llm.spans import count_of, listed
-from couponflow.llm.storage import written
+from couponflow.llm.storage import discard, written
 from couponflow.plans import workspace
 
 SECRET_KINDS = ("assign", "access", "hex")
@@ -145,7 +145,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = workspace.run_dir(spark, "web-archive")
     archive, index = os.path.join(folder, "archive"), os.path.join(folder, "index")
     web_archive.write_archive(read(spark, tables_dir, "pages"), archive)
-    web_archive.write_index(written(web_archive.read_captures(spark, archive), "captures"), index)
+    captures = written(web_archive.read_captures(spark, archive), "captures")
+    web_archive.write_index(captures, index)
+    discard(captures)
     return web_archive.all_captures(spark, index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couponflow.plans.workspace import brief_shuffles
+
 #: Payloads below this size are stored each time, since a reference saves nothing.
 LEAST_SHARED = 100
 #: Records in an archive file; bounds what a reader holds.
@@ -78,7 +80,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     bytes or more, the one with the smallest ``page_id`` is stored and the others refer to it.  Spark's text
     writer ends each record with the line feed it still lacks, so whole and only whole files appear.
     """
-    _records(pages).write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    with brief_shuffles(pages.sparkSession):
+        _records(pages).write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def _page(urn: str | None) -> int | None:
@@ -152,9 +155,9 @@ def write_index(captures: DataFrame, folder: str) -> None:
         if left:
             yield block(left)
 
-    keyed.repartitionByRange("key", "page_id", "start").sortWithinPartitions("key", "page_id", "start").mapInPandas(
-        blocks, _BLOCKS
-    ).write.parquet(os.path.join(folder, "blocks"))
+    ordered = keyed.repartitionByRange("key", "page_id", "start").sortWithinPartitions("key", "page_id", "start")
+    with brief_shuffles(spark):
+        ordered.mapInPandas(blocks, _BLOCKS).write.parquet(os.path.join(folder, "blocks"))
     spark.read.parquet(os.path.join(folder, "blocks")).select("first_key", "last_key").write.parquet(os.path.join(folder, "directory"))
 
 
