@@ -29,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """Bytes of all files in ``folder``."""
+    jvm, fs = _fs(spark, folder)
+    return fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(folder)).getLength()
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """(batch id, folder) of every complete version, oldest first."""
     jvm, fs = _fs(spark, table_dir)

@@ -112,3 +112,20 @@ def test_upserts_write_only_changed_rows(spark):
     written = [spark.read.parquet(path).count() for _, path in upserts.complete_versions(spark, table)]
     assert written == [50] + [2] * (upserts.WHOLE_EVERY - 1) + [51, 2]
     assert {r.k: r.n for r in upserts.read_current(spark, table, ["k"], schema).collect()} == want
+
+
+def test_few_landed_lines_get_few_state_partitions(spark):
+    """Each partition costs files in every batch, so a small log isn't spread over all shuffle partitions."""
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing, ckpt = os.path.join(work, "landing"), os.path.join(work, "ckpt")
+    lines = spark.range(40).select((F.col("id") % 7).alias("user_id"), F.lit(1).cast("bigint").alias("merchant_id"))
+    lines.withColumn("action", F.lit(1)).write.parquet(landing)
+    before = spark.conf.get(streams.PARTITIONS)
+    spark.conf.set(streams.PARTITIONS, 3 * spark.sparkContext.defaultParallelism)
+    try:
+        rows = streams.online_profile_stream(spark, landing, os.path.join(work, "out"), ckpt).collect()
+        assert int(spark.conf.get(streams.PARTITIONS)) == 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(streams.PARTITIONS, before)
+    assert sum(r.on_action for r in rows) == 40 and len(rows) == 7
+    assert len([name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]) == spark.sparkContext.defaultParallelism
