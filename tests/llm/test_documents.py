@@ -81,6 +81,18 @@ def test_near_duplicates_at_the_threshold(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(df, 3, 85).collect()} == {1}
 
 
+def test_common_phrases_do_not_make_texts_overlap(spark):
+    """Made-up texts of phrases that others use too, in another order: most of their shingles are known, none is a copy."""
+    rng = random.Random(4)
+    phrases = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(6)) for _ in range(3000)]
+    texts = [" ".join(rng.sample(phrases, 60)) for _ in range(400)]
+    texts.append(texts[0] + " and more")
+    df = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    sketches = near_duplicates._sketches(df, 3).withColumnRenamed("doc_id", "node")
+    found = {r.node for r in near_duplicates._overlapping(sketches, 80).collect()}
+    assert {0, 400} <= found and len(found) < 200
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(100, 101), (102, 101)], "a long, b long")
